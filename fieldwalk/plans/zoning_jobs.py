@@ -124,3 +124,26 @@ def unmatched_history_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def validate_zones(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every zone box with a problem, one row per problem."""
     return zone_problems(tables.zones(spark, base_dir))
+
+
+def approx_zone_fee_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Quartiles and median of the fee per zone from a mergeable quantile sketch.
+
+    ``percentile_approx`` keeps a bounded summary per zone and merges partial
+    summaries, so a hot zone costs no more memory than a small one; with the
+    default accuracy the rank error is below 1/10,000 of the zone's rows.
+    """
+    fees = zoned_prospects(spark, base_dir).where(
+        F.col("fee_value").isNotNull() & ~F.isnan("fee_value"))
+    q = F.percentile_approx("fee_value", [0.25, 0.5, 0.75], accuracy)
+    return (fees.groupBy("jurisdiction")
+            .agg(F.count(F.lit(1)).alias("n"), q.alias("__q"))
+            .select("jurisdiction", "n", F.col("__q")[0].alias("fee_q25"),
+                    F.col("__q")[1].alias("fee_q50"), F.col("__q")[2].alias("fee_q75")))
+
+
+def approx_distinct_prospects_per_zone(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Rows and an estimate of the distinct ids per zone (HyperLogLog++, relative error ``rsd``)."""
+    return (zoned_prospects(spark, base_dir).groupBy("jurisdiction")
+            .agg(F.count(F.lit(1)).alias("row_count"),
+                 F.approx_count_distinct("id", rsd).alias("approx_distinct_ids")))
