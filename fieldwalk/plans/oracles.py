@@ -17,6 +17,14 @@ ORACLE_SQL = {
     "reachable_prospects": routing_sql.REACHABLE_PROSPECTS_SQL,
     "best_first_stop": routing_sql.BEST_FIRST_STOP_SQL,
     "plan_routes": routing_sql.PLAN_ROUTES_SQL,
+    "route_summary": routing_sql.ROUTE_SUMMARY_SQL,
+    "route_legs": routing_sql.ROUTE_LEGS_SQL,
+    "shared_route_stops": routing_sql.SHARED_ROUTE_STOPS_SQL,
+    "route_coverage_by_zone": routing_sql.ROUTE_COVERAGE_BY_ZONE_SQL,
+    "skipped_starts": routing_sql.SKIPPED_STARTS_SQL,
+    "route_budget_sweep": routing_sql.ROUTE_BUDGET_SWEEP_SQL,
+    "upsert_zoned_prospects": zoning_sql.LATEST_KEPT_ROWS_SQL,
+    "export_zone_csv": zoning_sql.ZONE_PROSPECTS_SQL,
     "latest_prospect_versions": modelling_sql.LATEST_VERSIONS_SQL,
     "split_prospects": modelling_sql.SPLIT_SQL,
     "split_prospects_stratified": modelling_sql.STRATIFIED_SPLIT_SQL,

@@ -13,7 +13,8 @@ def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
          f" + cos(radians({lat1})) * cos(radians({lat2}))"
          f" * (sin((radians({lon2}) - radians({lon1})) / 2) * sin((radians({lon2}) - radians({lon1})) / 2)))")
     c = f"least(greatest({a}, 0.0), 1.0)"
-    return f"(6371000.0 * (2.0 * atan2(sqrt({c}), sqrt(1.0 - {c}))))"
+    missing = " OR ".join(f"{x} IS NULL" for x in (lat1, lon1, lat2, lon2))
+    return f"(CASE WHEN {missing} THEN NULL ELSE 6371000.0 * (2.0 * atan2(sqrt({c}), sqrt(1.0 - {c}))) END)"
 
 
 WALK = "(5000.0 / 60.0)"
@@ -66,8 +67,8 @@ FROM pairs WHERE out_minutes + 5.0 + return_minutes <= 180.0 AND fee_value / (ou
 QUALIFY row_number() OVER (PARTITION BY start_no ORDER BY score DESC, poi_id, lat_x, lon_x) = 1"""
 
 
-def planned_routes_sql(budget: float = 180.0, service: float = 5.0, max_stops: int = 8) -> str:
-    """The greedy walk, one recursive step per stop, and the framed route rows."""
+def route_ctes(budget: float = 180.0, service: float = 5.0, max_stops: int = 8) -> str:
+    """The greedy walk, one recursive step per stop: CTEs up to ``kept`` and ``framed``."""
     out = f"({haversine_sql('w.cur_lat', 'w.cur_lon', 'p.lat_x', 'p.lon_x')} / {WALK})"
     recursive = NEAREST_CTES.replace("WITH ", "WITH RECURSIVE ", 1)
     return f"""{recursive},
@@ -103,11 +104,92 @@ framed AS (
                      path,
                      [struct_pack(poi_id := 0::BIGINT, lat := start_lat, lon := start_lon, fee := 0.0::DOUBLE)])
            AS stops
-  FROM kept)
-SELECT 'R_' || jurisdiction || '_' || CAST(start_no AS VARCHAR) AS route_id, jurisdiction AS jurisdiction_id,
-       CAST(i AS INTEGER) AS stop_order, stops[i].poi_id AS poi_id, stops[i].lat AS lat, stops[i].lon AS lon,
-       stops[i].fee AS estimated_fee_value
-FROM framed, range(1, len(stops) + 1) t(i)"""
+  FROM kept),
+route_rows AS (
+  SELECT 'R_' || jurisdiction || '_' || CAST(start_no AS VARCHAR) AS route_id, jurisdiction AS jurisdiction_id,
+         CAST(i AS INTEGER) AS stop_order, stops[i].poi_id AS poi_id, stops[i].lat AS lat, stops[i].lon AS lon,
+         stops[i].fee AS estimated_fee_value
+  FROM framed, range(1, len(stops) + 1) t(i))"""
+
+
+def planned_routes_sql(budget: float = 180.0) -> str:
+    return f"{route_ctes(budget)} SELECT * FROM route_rows"
 
 
 PLAN_ROUTES_SQL = planned_routes_sql()
+
+
+def route_totals_sql(budget: float = 180.0) -> str:
+    """Stops, minutes (return leg included) and fee per planned route."""
+    leg = haversine_sql("lag(lat) OVER w", "lag(lon) OVER w", "lat", "lon")
+    return f"""{route_ctes(budget)},
+legs AS (SELECT *, {leg} / {WALK} AS leg FROM route_rows
+         WINDOW w AS (PARTITION BY route_id ORDER BY stop_order))
+SELECT route_id, jurisdiction_id, CAST(regexp_extract(route_id, '_([0-9]+)$', 1) AS BIGINT) AS start_no,
+       CAST(count(*) - 2 AS INTEGER) AS stops, sum(leg) + (count(*) - 2) * 5.0 AS total_minutes,
+       sum(estimated_fee_value) AS total_fee
+FROM legs GROUP BY route_id, jurisdiction_id"""
+
+
+ROUTE_SUMMARY_SQL = route_totals_sql()
+
+ROUTE_BUDGET_SWEEP_SQL = " UNION ALL ".join(
+    f"SELECT {b} AS budget_minutes, start_no, route_id, jurisdiction_id, stops, total_minutes, total_fee "
+    f"FROM ({route_totals_sql(float(b))}) s{b}" for b in (60, 120, 180))
+
+ROUTE_LEGS_SQL = f"""{route_ctes()},
+legs AS (
+  SELECT route_id, stop_order, poi_id,
+         {haversine_sql("lag(lat) OVER w", "lag(lon) OVER w", "lat", "lon")} AS leg_m,
+         CASE WHEN stop_order = max(stop_order) OVER (PARTITION BY route_id) THEN 0.0::DOUBLE ELSE 5.0::DOUBLE END
+           AS service_minutes,
+         sum(estimated_fee_value) OVER (w ROWS UNBOUNDED PRECEDING) AS fee_so_far,
+         row_number() OVER w AS rk
+  FROM route_rows WINDOW w AS (PARTITION BY route_id ORDER BY stop_order)),
+timed AS (
+  SELECT *, leg_m / {WALK} AS leg_minutes FROM legs),
+running AS (
+  SELECT *, sum(leg_minutes + service_minutes) OVER (PARTITION BY route_id ORDER BY stop_order
+                                                    ROWS UNBOUNDED PRECEDING) AS elapsed_minutes
+  FROM timed)
+SELECT route_id, stop_order, poi_id, leg_m, leg_minutes, service_minutes, elapsed_minutes, fee_so_far
+FROM running WHERE rk > 1"""
+
+VISITS = """
+visits AS (
+  SELECT * FROM (SELECT *, min(stop_order) OVER (PARTITION BY route_id) AS f,
+                           max(stop_order) OVER (PARTITION BY route_id) AS l FROM route_rows)
+  WHERE stop_order > f AND stop_order < l)"""
+
+SHARED_ROUTE_STOPS_SQL = f"""{route_ctes()}, {VISITS}
+SELECT poi_id, CAST(count(DISTINCT route_id) AS INTEGER) AS route_count,
+       list_sort(list_distinct(list(route_id))) AS routes, max(estimated_fee_value) AS fee
+FROM visits GROUP BY poi_id HAVING count(DISTINCT route_id) >= 2"""
+
+ROUTE_COVERAGE_BY_ZONE_SQL = f"""{route_ctes()}, {VISITS},
+labels AS (SELECT DISTINCT CAST(jurisdiction AS VARCHAR) AS jurisdiction FROM zones UNION SELECT 'Unknown'),
+assigned AS (SELECT jurisdiction, count(*) AS n FROM nearest GROUP BY jurisdiction),
+routes AS (SELECT jurisdiction_id AS jurisdiction, count(DISTINCT route_id) AS n FROM route_rows GROUP BY 1),
+v AS (SELECT jurisdiction_id AS jurisdiction, count(*) AS visits, count(DISTINCT poi_id) AS distinct_pois,
+             sum(estimated_fee_value) AS planned_fee FROM visits GROUP BY 1)
+SELECT l.jurisdiction, CAST(coalesce(z.zone_rows, 0) AS BIGINT) AS zone_rows,
+       CAST(coalesce(a.n, 0) AS BIGINT) AS starts_assigned, CAST(coalesce(r.n, 0) AS BIGINT) AS routes,
+       CAST(coalesce(v.visits, 0) AS BIGINT) AS visits, CAST(coalesce(v.distinct_pois, 0) AS BIGINT) AS distinct_pois,
+       coalesce(v.planned_fee, 0.0) AS planned_fee
+FROM labels l LEFT JOIN sizes z USING (jurisdiction) LEFT JOIN assigned a USING (jurisdiction)
+     LEFT JOIN routes r USING (jurisdiction) LEFT JOIN v USING (jurisdiction)"""
+
+SKIPPED_STARTS_SQL = f"""{route_ctes()}
+SELECT s.start_no,
+       CASE WHEN s.lat IS NULL OR s.lon IS NULL OR isnan(s.lat) OR isnan(s.lon) OR n.start_no IS NULL THEN NULL
+            ELSE n.jurisdiction END AS jurisdiction,
+       CASE WHEN s.lat IS NULL OR s.lon IS NULL OR isnan(s.lat) OR isnan(s.lon) OR n.start_no IS NULL THEN NULL
+            ELSE CAST(coalesce(z.zone_rows, 0) AS BIGINT) END AS zone_rows,
+       CASE WHEN s.lat IS NULL OR s.lon IS NULL OR isnan(s.lat) OR isnan(s.lon) THEN 'no_position'
+            WHEN n.start_no IS NULL THEN 'no_zone'
+            WHEN coalesce(z.zone_rows, 0) < 8 THEN 'small_zone'
+            WHEN f.start_no IS NULL THEN 'no_stop'
+            ELSE 'rejected' END AS reason
+FROM start_points s LEFT JOIN nearest n USING (start_no) LEFT JOIN sizes z ON z.jurisdiction = n.jurisdiction
+     LEFT JOIN final f ON f.start_no = s.start_no
+WHERE s.start_no NOT IN (SELECT start_no FROM kept)"""

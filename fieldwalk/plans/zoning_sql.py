@@ -127,3 +127,13 @@ checks AS (
   UNION ALL
   SELECT priority, jurisdiction, 'shared_label', label_boxes > 1 FROM b)
 SELECT priority, jurisdiction, problem FROM checks WHERE hit"""
+
+LATEST_KEPT_ROWS_SQL = f"""
+{ZONED_ROWS_CTES}
+SELECT * FROM zoned_rows QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1"""
+
+ZONE_DAY_COUNTS_SQL = f"""
+{ZONED_ROWS_CTES}
+SELECT jurisdiction, CAST(timezone('UTC', updated_at) AS DATE) AS day, CAST(count(*) AS BIGINT) AS row_count,
+       sum(CASE WHEN NOT isnan(fee_value) THEN fee_value END) AS fee_total
+FROM zoned_rows GROUP BY 1, 2"""

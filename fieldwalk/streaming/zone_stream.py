@@ -63,7 +63,10 @@ def daily_zone_counts(zoned: DataFrame, lateness: str = LATENESS) -> DataFrame:
     return (zoned.withWatermark("updated_at", lateness)
             .groupBy("jurisdiction", F.window("updated_at", "1 day").alias("w"))
             .agg(F.count(F.lit(1)).alias("row_count"), F.sum(fee).alias("fee_total"))
-            .select("jurisdiction", F.to_date(F.col("w.start")).alias("day"), "row_count", "fee_total"))
+            .select("jurisdiction",
+                    F.date_from_unix_date(F.floor(F.unix_micros("w.start") / F.lit(86_400_000_000)).cast("int"))
+                    .alias("day"),
+                    "row_count", "fee_total"))
 
 
 def _merge_into(result_root: str):
