@@ -30,31 +30,34 @@ def with_vector(df: DataFrame, features: str = "features", out: str = "fv") -> D
 
 
 def classifier(kind: str, **params):
+    """An MLlib classifier of ``kind`` with this package's defaults, overridden by ``params``."""
     common = dict(featuresCol="fv", labelCol="label")
-    if kind == "logistic":
-        return C.LogisticRegression(maxIter=100, **common, **params)
-    if kind == "tree":
-        return C.DecisionTreeClassifier(maxDepth=6, seed=SEED, **common, **params)
-    if kind == "forest":
-        return C.RandomForestClassifier(numTrees=50, maxDepth=8, seed=SEED, **common, **params)
-    if kind == "boosted":
-        return C.GBTClassifier(maxIter=40, maxDepth=4, seed=SEED, **common, **params)
-    if kind == "svm":
-        return C.LinearSVC(maxIter=100, regParam=0.01, **common, **params)
-    raise ValueError(f"unknown classifier {kind!r}")
+    defaults = {
+        "logistic": (C.LogisticRegression, dict(maxIter=100)),
+        "tree": (C.DecisionTreeClassifier, dict(maxDepth=6, seed=SEED)),
+        "forest": (C.RandomForestClassifier, dict(numTrees=50, maxDepth=8, seed=SEED)),
+        "boosted": (C.GBTClassifier, dict(maxIter=40, maxDepth=4, seed=SEED)),
+        "svm": (C.LinearSVC, dict(maxIter=100, regParam=0.01)),
+    }
+    if kind not in defaults:
+        raise ValueError(f"unknown classifier {kind!r}")
+    cls, args = defaults[kind]
+    return cls(**{**common, **args, **params})
 
 
 def regressor(kind: str, **params):
+    """An MLlib regressor of ``kind`` with this package's defaults, overridden by ``params``."""
     common = dict(featuresCol="fv", labelCol="target")
-    if kind == "linear":
-        return R.LinearRegression(maxIter=100, **common, **params)
-    if kind == "tree":
-        return R.DecisionTreeRegressor(maxDepth=6, seed=SEED, **common, **params)
-    if kind == "forest":
-        return R.RandomForestRegressor(numTrees=50, maxDepth=8, seed=SEED, **common, **params)
-    if kind == "boosted":
-        return R.GBTRegressor(maxIter=40, maxDepth=4, seed=SEED, **common, **params)
-    raise ValueError(f"unknown regressor {kind!r}")
+    defaults = {
+        "linear": (R.LinearRegression, dict(maxIter=100)),
+        "tree": (R.DecisionTreeRegressor, dict(maxDepth=6, seed=SEED)),
+        "forest": (R.RandomForestRegressor, dict(numTrees=50, maxDepth=8, seed=SEED)),
+        "boosted": (R.GBTRegressor, dict(maxIter=40, maxDepth=4, seed=SEED)),
+    }
+    if kind not in defaults:
+        raise ValueError(f"unknown regressor {kind!r}")
+    cls, args = defaults[kind]
+    return cls(**{**common, **args, **params})
 
 
 def classify(train: DataFrame, test: DataFrame, kind: str, **params) -> DataFrame:
@@ -88,6 +91,17 @@ def feature_importances(train: DataFrame, names: Sequence[str], trees: int = 50)
     return [(names[i], float(imp[i]) if i < len(imp) else 0.0) for i in range(len(names))]
 
 
+def area_under_roc(scored: DataFrame, label: str = "signed", score: str = "score") -> float | None:
+    """Exact area under the ROC curve in one MLlib job (equal scores form one step)."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    data = scored.select(F.col(label).cast("double").alias("label"), F.col(score).cast("double").alias("raw"))
+    counts = data.agg(F.sum("label").alias("p"), F.count(F.lit(1)).alias("n")).first()
+    if not counts["n"] or counts["p"] in (0, counts["n"]):
+        return None
+    return BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="label",
+                                         metricName="areaUnderROC", numBins=0).evaluate(data)
+
+
 def fold_of(id_col: str = "id", k: int = 5, seed: int = SEED):
     return F.pmod(md5_prefix_int(F.col(id_col), seed), F.lit(k)).cast("int")
 
@@ -134,7 +148,7 @@ def tune_logistic_grid(train: DataFrame, test: DataFrame, reg_params: Sequence[f
                 val_rows = data.where(F.col("fold") == fold)
                 scored = classify(fit_rows, val_rows, "logistic", regParam=reg, elasticNetParam=en) \
                     .join(val_rows.select("id", "signed"), "id")
-                aucs.append(metrics.auc(scored, "signed", "score"))
+                aucs.append(area_under_roc(scored))
             valid = [a for a in aucs if a is not None]
             rows.append({"reg_param": float(reg), "elastic_net": float(en),
                          "mean_auc": sum(valid) / len(valid) if valid else None})
@@ -153,7 +167,7 @@ def tune_logistic_grid(train: DataFrame, test: DataFrame, reg_params: Sequence[f
 
 def tune_forest_random(train: DataFrame, depths: Sequence[int] = (3, 5, 7, 9),
                        leaves: Sequence[int] = (1, 5, 20, 50), draws: int = 8, seed: int = SEED,
-                       k: int = 5) -> list[dict]:
+                       k: int = 5, trees: int = 20) -> list[dict]:
     """Mean validation RMSE of randomly drawn forest settings (without repeats), ranked."""
     grid = [(d, m) for d in depths for m in leaves]
     chosen = random.Random(seed).sample(grid, min(draws, len(grid)))
@@ -165,7 +179,7 @@ def tune_forest_random(train: DataFrame, depths: Sequence[int] = (3, 5, 7, 9),
             fit_rows = data.where(F.col("fold") != fold)
             val_rows = data.where(F.col("fold") == fold)
             m = metrics.regression_metrics(
-                regress(fit_rows, val_rows, "forest", maxDepth=depth, minInstancesPerNode=leaf)).first()
+                regress(fit_rows, val_rows, "forest", maxDepth=depth, minInstancesPerNode=leaf, numTrees=trees)).first()
             rmses.append(m["mse"] ** 0.5 if m["mse"] is not None else None)
         valid = [x for x in rmses if x is not None]
         rows.append({"max_depth": depth, "min_rows_per_leaf": leaf,
