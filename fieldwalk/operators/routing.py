@@ -41,6 +41,11 @@ STOP_TYPE = T.StructType([
     T.StructField("fee", T.DoubleType()),
 ])
 
+# Routable starts up to which the start side (a few rows per start) is
+# broadcast to the tasks holding the prospects or pairs; beyond it both sides
+# are shuffled on the join key.
+BROADCAST_STARTS = 200_000
+
 ROUTE_COLUMNS = ["route_id", "jurisdiction_id", "stop_order", "poi_id", "lat", "lon",
                  "estimated_fee_value"]
 
@@ -113,20 +118,24 @@ def stop_candidates(zoned: DataFrame) -> DataFrame:
         F.col("id").alias("poi_id"), "lat_x", "lon_x", "fee_value", "jurisdiction")
 
 
-def reachable_pairs(routable: DataFrame, zoned: DataFrame, params: RouteParams) -> DataFrame:
+def reachable_pairs(routable: DataFrame, zoned: DataFrame, params: RouteParams,
+                    broadcast_starts: bool = False) -> DataFrame:
     """Each routable start with every stop of its zone a one-stop round trip can serve.
 
     ``routable`` has start_no, lat, lon, jurisdiction.  A stop farther than
     the reach radius can never be served later either (the walk from the
     start through other stops is no shorter), so these pairs are all the
     planner ever needs.  Joined on (zone, grid cell); the start side is a few
-    cells per start.
+    cells per start and, when ``broadcast_starts``, is sent to every task so
+    the prospects are paired where they are read, in parallel.
     """
     v = params.metres_per_minute
     radius = params.reach_m
     level = grid.level_for_radius(radius)
     circles = routable.select("start_no", "lat", "lon", "jurisdiction",
                               F.explode(grid.cap_cells("lat", "lon", radius, level)).alias("__cell"))
+    if broadcast_starts:
+        circles = F.broadcast(circles)
     cands = stop_candidates(zoned).withColumn("__cell", grid.cell_key("lat_x", "lon_x", level))
     pairs = cands.join(circles, ["jurisdiction", "__cell"])
     distance = haversine_m("lat", "lon", "lat_x", "lon_x")
@@ -178,12 +187,15 @@ def _initial_state(routable: DataFrame, buckets: DataFrame) -> DataFrame:
                     F.col("buckets").isNotNull().alias("active")))
 
 
-def _advance(state: DataFrame, pairs: DataFrame, params: RouteParams) -> DataFrame:
+def _advance(state: DataFrame, pairs: DataFrame, params: RouteParams,
+             broadcast_starts: bool = False) -> DataFrame:
     """One round: every active route takes its best feasible next stop, or stops."""
     v = params.metres_per_minute
     active = (state.where("active")
               .select("start_no", "cur_lat", "cur_lon", "elapsed", "visited",
                       F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("salt")))
+    if broadcast_starts:
+        active = F.broadcast(active)
     out = walk_minutes(haversine_m("cur_lat", "cur_lon", "lat_x", "lon_x"), v)
     cand = (active.join(pairs, ["start_no", "salt"])
             .withColumn("out", out)
@@ -218,10 +230,11 @@ def grow_routes(routable: DataFrame, pairs: DataFrame, params: RouteParams) -> D
                                                  "return_minutes"), params)
     n = int(routable.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     state = cut_lineage(_initial_state(routable, buckets).repartition(n, "start_no"))
+    small = state.count() <= BROADCAST_STARTS
     for _ in range(params.max_stops):
         if state.where("active").limit(1).count() == 0:
             break
-        state = cut_lineage(_advance(state, salted, params).repartition(n, "start_no"))
+        state = cut_lineage(_advance(state, salted, params, small).repartition(n, "start_no"))
     v = params.metres_per_minute
     last = F.get(F.col("path"), F.size("path") - 1)
     back = walk_minutes(haversine_m(last["lat"], last["lon"], F.col("start_lat"), F.col("start_lon")), v)
@@ -266,15 +279,27 @@ class RoutePlan:
         return route_stop_rows(self.kept)
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Round-robin a frame read by fewer tasks than the cluster has cores.
+
+    Each prospect pairs with many starts, so pairing work is a multiple of the
+    prospect rows; a table stored as a few large row groups would otherwise
+    pair in a few tasks.  Frames already read by enough tasks are unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def plan(starts: DataFrame, zoned: DataFrame, params: RouteParams = RouteParams(),
          zones_of_starts: DataFrame | None = None) -> RoutePlan:
     """Plan the routes of all starts over the zoned prospect rows."""
-    zoned = cut_lineage(zoned.select("id", "lat_x", "lon_x", "fee_value", "jurisdiction"))
+    zoned = cut_lineage(_spread(zoned.select("id", "lat_x", "lon_x", "fee_value", "jurisdiction")))
     if zones_of_starts is None:
         zones_of_starts = start_zones(starts, zoned)
     status = cut_lineage(start_status(starts, zones_of_starts, zone_sizes(zoned), params))
     routable = status.where(F.col("gate") == "ok").select("start_no", "lat", "lon", "jurisdiction")
-    pairs = cut_lineage(reachable_pairs(routable, zoned, params))
+    small = routable.count() <= BROADCAST_STARTS
+    pairs = cut_lineage(reachable_pairs(routable, zoned, params, small))
     grown = grow_routes(routable, pairs, params)
     return RoutePlan(params, status, zones_of_starts, pairs, grown, kept_routes(grown, params))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fieldwalk.operators import route_reports, routing, zoning
 from fieldwalk.operators.routing import RouteParams
 from fieldwalk.plans.zoning_jobs import zoned_prospects
-from fieldwalk.session import work_path
+from fieldwalk.session import cut_lineage, work_path
 from fieldwalk.sources import tables
 from fieldwalk.sources.route_files import read_route_stops, write_route_stops
 
@@ -49,8 +49,8 @@ def reachable_prospects(spark: SparkSession, base_dir: str,
     starts = tables.start_points(spark, base_dir)
     near = routing.start_zones(starts, zoned)
     status = routing.start_status(starts, near, routing.zone_sizes(zoned), params)
-    routable = status.where(F.col("gate") == "ok").select("start_no", "lat", "lon", "jurisdiction")
-    return routing.reachable_pairs(routable, zoned, params)
+    routable = cut_lineage(status.where(F.col("gate") == "ok").select("start_no", "lat", "lon", "jurisdiction"))
+    return routing.reachable_pairs(routable, zoned, params, routable.count() <= routing.BROADCAST_STARTS)
 
 
 def best_first_stop(spark: SparkSession, base_dir: str, params: RouteParams = RouteParams()) -> DataFrame:
