@@ -19,6 +19,7 @@ from fieldwalk.functions.hashing import md5_hex, md5_prefix_int
 from fieldwalk.functions.quantiles import exact_quantile, exact_quantiles
 from fieldwalk.functions.geo import is_missing
 from fieldwalk.operators.selection import first_k_flag
+from fieldwalk.session import spread
 from fieldwalk.sources.tables import PROSPECTS
 
 NUMERIC_FEATURES = ("employees", "floor_area", "fee_value")
@@ -316,16 +317,21 @@ _TYPE_NAMES = {T.LongType: "bigint", T.IntegerType: "int", T.DoubleType: "double
 def profile(df: DataFrame) -> DataFrame:
     """One row per column: type, row, NULL, NaN and distinct counts, numeric and text ranges.
 
-    All statistics come from one aggregate over the table.
+    Two aggregates over the table: the distinct counts, which Spark plans as
+    one expanded hash aggregate, and everything else in one plain pass (text
+    minimum and maximum would force the distinct counts onto a sort-based
+    aggregate if they shared it).  Each yields one row; they meet on a
+    constant key.
     """
     aggs = [F.count(F.lit(1)).alias("__rows")]
+    distinct_aggs = []
     entries = []
     for f in df.schema.fields:
         c, t = f.name, f.dataType
         name = next((v for k, v in _TYPE_NAMES.items() if isinstance(t, k)), t.simpleString())
         col = F.col(c)
         aggs.append(F.sum(F.when(col.isNull(), 1).otherwise(0)).alias(f"__null_{c}"))
-        aggs.append(F.countDistinct(col).alias(f"__dist_{c}"))
+        distinct_aggs.append(F.countDistinct(col).alias(f"__dist_{c}"))
         if isinstance(t, T.DoubleType):
             aggs.append(F.sum(F.when(F.isnan(col), 1).otherwise(0)).alias(f"__nan_{c}"))
             num = F.when(~F.isnan(col), col)
@@ -353,7 +359,10 @@ def profile(df: DataFrame) -> DataFrame:
             F.col(f"__minn_{c}").cast("double").alias("min_num"),
             F.col(f"__maxn_{c}").cast("double").alias("max_num"),
             F.col(f"__mint_{c}").alias("min_text"), F.col(f"__maxt_{c}").alias("max_text")))
-    stats = df.agg(*aggs)
+    rows = spread(df)
+    plain = rows.agg(*aggs).withColumn("__one", F.lit(1))
+    distinct = rows.agg(*distinct_aggs).withColumn("__one", F.lit(1))
+    stats = plain.join(distinct, "__one")
     return stats.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
 
 

@@ -32,7 +32,7 @@ from fieldwalk.functions import grid
 from fieldwalk.functions.geo import (haversine_m, is_missing, reach_radius_m,
                                      speed_to_metres_per_minute, visit_score, walk_minutes)
 from fieldwalk.operators.nearest import nearest
-from fieldwalk.session import cut_lineage
+from fieldwalk.session import cut_lineage, spread
 
 STOP_TYPE = T.StructType([
     T.StructField("poi_id", T.LongType()),
@@ -279,21 +279,10 @@ class RoutePlan:
         return route_stop_rows(self.kept)
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Round-robin a frame read by fewer tasks than the cluster has cores.
-
-    Each prospect pairs with many starts, so pairing work is a multiple of the
-    prospect rows; a table stored as a few large row groups would otherwise
-    pair in a few tasks.  Frames already read by enough tasks are unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def plan(starts: DataFrame, zoned: DataFrame, params: RouteParams = RouteParams(),
          zones_of_starts: DataFrame | None = None) -> RoutePlan:
     """Plan the routes of all starts over the zoned prospect rows."""
-    zoned = cut_lineage(_spread(zoned.select("id", "lat_x", "lon_x", "fee_value", "jurisdiction")))
+    zoned = cut_lineage(spread(zoned.select("id", "lat_x", "lon_x", "fee_value", "jurisdiction")))
     if zones_of_starts is None:
         zones_of_starts = start_zones(starts, zoned)
     status = cut_lineage(start_status(starts, zones_of_starts, zone_sizes(zoned), params))

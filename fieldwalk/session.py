@@ -68,3 +68,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a frame that is read by fewer tasks than the cluster has cores.
+
+    A table stored as a few large row groups is read by a few tasks, and
+    work that multiplies its rows (pairing, per-column statistics) would stay
+    in those tasks.  Frames already read by enough tasks are returned as they
+    are, so at scale this adds nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
