@@ -22,6 +22,7 @@ ORACLE_SQL = {
     "shared_route_stops": routing_sql.SHARED_ROUTE_STOPS_SQL,
     "route_coverage_by_zone": routing_sql.ROUTE_COVERAGE_BY_ZONE_SQL,
     "skipped_starts": routing_sql.SKIPPED_STARTS_SQL,
+    "unrouted_value_by_zone": routing_sql.UNROUTED_VALUE_BY_ZONE_SQL,
     "route_budget_sweep": routing_sql.ROUTE_BUDGET_SWEEP_SQL,
     "upsert_zoned_prospects": zoning_sql.LATEST_KEPT_ROWS_SQL,
     "export_zone_csv": zoning_sql.ZONE_PROSPECTS_SQL,

@@ -105,6 +105,17 @@ def route_coverage_by_zone(spark: SparkSession, base_dir: str) -> DataFrame:
                                           plan.stops)
 
 
+def unrouted_value_by_zone(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per zone: kept rows the planned routes visit, those they leave, and the fee left unvisited.
+
+    Shows where another start would pay off: zones with many rows and a
+    large unrouted fee are served by too few starts.
+    """
+    zoned = cut_lineage(zoned_prospects(spark, base_dir))
+    plan = routing.plan(tables.start_points(spark, base_dir), zoned)
+    return route_reports.unrouted_by_zone(tables.zones(spark, base_dir), zoned, plan.stops)
+
+
 def skipped_starts(spark: SparkSession, base_dir: str, params: RouteParams = RouteParams()) -> DataFrame:
     """Starts without a kept route and why."""
     plan = _plan(spark, base_dir, params)

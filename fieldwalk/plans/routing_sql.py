@@ -179,6 +179,21 @@ SELECT l.jurisdiction, CAST(coalesce(z.zone_rows, 0) AS BIGINT) AS zone_rows,
 FROM labels l LEFT JOIN sizes z USING (jurisdiction) LEFT JOIN assigned a USING (jurisdiction)
      LEFT JOIN routes r USING (jurisdiction) LEFT JOIN v USING (jurisdiction)"""
 
+UNROUTED_VALUE_BY_ZONE_SQL = f"""{route_ctes()}, {VISITS},
+labels AS (SELECT DISTINCT CAST(jurisdiction AS VARCHAR) AS jurisdiction FROM zones UNION SELECT 'Unknown'),
+routed AS (SELECT DISTINCT jurisdiction_id AS jurisdiction, poi_id AS id FROM visits),
+flagged AS (SELECT z.jurisdiction, z.fee_value, r.id IS NOT NULL AS routed
+            FROM zoned_rows z LEFT JOIN routed r ON r.jurisdiction = z.jurisdiction AND r.id = z.id),
+per_zone AS (SELECT jurisdiction, count(*) AS zone_rows, count(*) FILTER (WHERE routed) AS routed_rows,
+                    sum(CASE WHEN NOT routed AND NOT isnan(fee_value) THEN fee_value END) AS unrouted_fee
+             FROM flagged GROUP BY jurisdiction)
+SELECT l.jurisdiction, CAST(coalesce(p.zone_rows, 0) AS BIGINT) AS zone_rows,
+       CAST(coalesce(p.routed_rows, 0) AS BIGINT) AS routed_rows,
+       CAST(coalesce(p.zone_rows, 0) - coalesce(p.routed_rows, 0) AS BIGINT) AS unrouted_rows,
+       coalesce(p.unrouted_fee, 0.0) AS unrouted_fee,
+       CASE WHEN coalesce(p.zone_rows, 0) > 0 THEN p.routed_rows / p.zone_rows END AS routed_share
+FROM labels l LEFT JOIN per_zone p USING (jurisdiction)"""
+
 SKIPPED_STARTS_SQL = f"""{route_ctes()}
 SELECT s.start_no,
        CASE WHEN s.lat IS NULL OR s.lon IS NULL OR isnan(s.lat) OR isnan(s.lon) OR n.start_no IS NULL THEN NULL

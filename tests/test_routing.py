@@ -130,6 +130,19 @@ def test_route_properties_hold(spark, small):
     assert zoned.count() == 0
 
 
+def test_unrouted_value_adds_up(spark, small):
+    report = routing_jobs.unrouted_value_by_zone(spark, small).collect()
+    zoned = routing_jobs.zoned_prospects(spark, small)
+    assert sum(r.zone_rows for r in report) == zoned.count()
+    for r in report:
+        assert r.routed_rows + r.unrouted_rows == r.zone_rows
+        assert r.unrouted_rows > 0 or r.unrouted_fee == 0.0
+    stops = routing_jobs.route_stops(spark, small)
+    visited = route_reports.visits(stops).select("poi_id").distinct().count()
+    routed_zones = {r.jurisdiction for r in report if r.routed_rows > 0}
+    assert (visited == 0) == (not routed_zones)
+
+
 @pytest.mark.parametrize("name,sql", [
     ("nearest_zone_for_starts", routing_sql.NEAREST_ZONE_FOR_STARTS_SQL),
     ("reachable_prospects", routing_sql.REACHABLE_PROSPECTS_SQL),
@@ -140,6 +153,7 @@ def test_route_properties_hold(spark, small):
     ("skipped_starts", routing_sql.SKIPPED_STARTS_SQL),
     ("shared_route_stops", routing_sql.SHARED_ROUTE_STOPS_SQL),
     ("route_coverage_by_zone", routing_sql.ROUTE_COVERAGE_BY_ZONE_SQL),
+    ("unrouted_value_by_zone", routing_sql.UNROUTED_VALUE_BY_ZONE_SQL),
 ])
 def test_routing_jobs_match_sql(spark, odd, name, sql):
     assert_matches_sql(getattr(routing_jobs, name)(spark, odd), odd, sql)
