@@ -12,6 +12,7 @@ ORACLE_SQL = {
     "unmatched_history_ids": zoning_sql.UNMATCHED_HISTORY_IDS_SQL,
     "zone_preview": zoning_sql.ZONE_PREVIEW_SQL,
     "zone_extract": zoning_sql.ZONE_EXTRACT_SQL,
+    "prospect_density_cells": zoning_sql.PROSPECT_DENSITY_CELLS_SQL,
     "nearest_zone_for_starts": routing_sql.NEAREST_ZONE_FOR_STARTS_SQL,
     "start_box_vs_nearest_zone": routing_sql.START_BOX_VS_NEAREST_ZONE_SQL,
     "reachable_prospects": routing_sql.REACHABLE_PROSPECTS_SQL,

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwalk.functions import grid
+from fieldwalk.functions.geo import is_missing
 from fieldwalk.operators import zoning
 from fieldwalk.operators.zone_checks import zone_problems
 from fieldwalk.session import work_path
@@ -147,3 +149,31 @@ def approx_distinct_prospects_per_zone(spark: SparkSession, base_dir: str, rsd:
     return (zoned_prospects(spark, base_dir).groupBy("jurisdiction")
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.approx_count_distinct("id", rsd).alias("approx_distinct_ids")))
+
+
+# Default grid level of the density report: cells of 360/2**14 degrees, about 2.4 km.
+DENSITY_LEVEL = 14
+
+
+def prospect_density_cells(spark: SparkSession, base_dir: str, level: int = DENSITY_LEVEL) -> DataFrame:
+    """Kept rows, distinct ids and fee total per grid cell and zone, for cells holding any row.
+
+    Cells are those of the global grid (``functions.grid``) at ``level``;
+    ``lat_south`` and ``lon_west`` give the cell's corner.  Rows without a
+    position have no cell and are left out.  A plain group-by: partial
+    counts are combined before the shuffle, so a dense cell costs one small
+    row per task.
+    """
+    zoned = zoned_prospects(spark, base_dir).where(~is_missing("lat_x") & ~is_missing("lon_x"))
+    size = grid.cell_size_deg(level)
+    fee = F.when(~is_missing("fee_value"), F.col("fee_value"))
+    cells = zoned.select("id", "jurisdiction", fee.alias("fee"),
+                         grid.cell_lat("lat_x", level).alias("cell_lat"),
+                         grid.cell_lon("lon_x", level).alias("cell_lon"))
+    return (cells.groupBy("cell_lat", "cell_lon", "jurisdiction")
+            .agg(F.count(F.lit(1)).alias("row_count"), F.countDistinct("id").alias("distinct_ids"),
+                 F.sum("fee").alias("fee_total"))
+            .select(F.lit(level).alias("level"), "cell_lat", "cell_lon",
+                    (F.col("cell_lat") * F.lit(size) - F.lit(90.0)).alias("lat_south"),
+                    (F.col("cell_lon") * F.lit(size) - F.lit(180.0)).alias("lon_west"),
+                    "jurisdiction", "row_count", "distinct_ids", "fee_total"))

@@ -137,3 +137,25 @@ ZONE_DAY_COUNTS_SQL = f"""
 SELECT jurisdiction, CAST(timezone('UTC', updated_at) AS DATE) AS day, CAST(count(*) AS BIGINT) AS row_count,
        sum(CASE WHEN NOT isnan(fee_value) THEN fee_value END) AS fee_total
 FROM zoned_rows GROUP BY 1, 2"""
+
+
+def density_cells_sql(level: int = 14) -> str:
+    """Kept rows, distinct ids and fee total per grid cell and zone at ``level``."""
+    size = 360.0 / (1 << level)
+    n = 1 << level
+    return f"""
+{ZONED_ROWS_CTES},
+placed AS (
+  SELECT id, jurisdiction, CASE WHEN NOT isnan(fee_value) THEN fee_value END AS fee,
+         CAST(floor((lat_x + 90.0) / {size!r}) AS BIGINT) AS cell_lat,
+         CAST(((floor((lon_x + 180.0) / {size!r}) % {n}) + {n}) % {n} AS BIGINT) AS cell_lon
+  FROM zoned_rows
+  WHERE lat_x IS NOT NULL AND lon_x IS NOT NULL AND NOT isnan(lat_x) AND NOT isnan(lon_x))
+SELECT {level} AS level, cell_lat, cell_lon, cell_lat * {size!r} - 90.0 AS lat_south,
+       cell_lon * {size!r} - 180.0 AS lon_west, jurisdiction,
+       CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT id) AS BIGINT) AS distinct_ids,
+       sum(fee) AS fee_total
+FROM placed GROUP BY cell_lat, cell_lon, jurisdiction"""
+
+
+PROSPECT_DENSITY_CELLS_SQL = density_cells_sql()

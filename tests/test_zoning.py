@@ -106,11 +106,21 @@ def test_validate_zones_finds_each_problem(spark):
     ("multi_zone_prospects", zoning_sql.MULTI_ZONE_PROSPECTS_SQL),
     ("unmatched_history_ids", zoning_sql.UNMATCHED_HISTORY_IDS_SQL),
     ("zone_preview", zoning_sql.ZONE_PREVIEW_SQL),
+    ("prospect_density_cells", zoning_sql.PROSPECT_DENSITY_CELLS_SQL),
 ])
 def test_zoning_jobs_match_sql(spark, odd, name, sql):
     assert_matches_sql(getattr(zoning_jobs, name)(spark, odd), odd, sql)
 
 
+@pytest.mark.parametrize("level", [1, 9, 20])
+def test_density_cells_at_other_levels(spark, small, level):
+    cells = zoning_jobs.prospect_density_cells(spark, small, level)
+    assert_matches_sql(cells, small, zoning_sql.density_cells_sql(level))
+    placed = zoning_jobs.zoned_prospects(spark, small).where("lat_x IS NOT NULL AND NOT isnan(lat_x) "
+                                                             "AND lon_x IS NOT NULL AND NOT isnan(lon_x)")
+    assert cells.agg(F.sum("row_count")).first()[0] == placed.count()
+
+
 def test_stored_dataset_round_trips_and_replaces(spark, small, tmp_path):
     out = str(tmp_path / "zoned")
     stored = zoning_jobs.zone_prospects(spark, small, out)
