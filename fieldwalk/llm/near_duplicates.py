@@ -35,20 +35,23 @@ def _summaries(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _prefix_postings(classes: DataFrame) -> DataFrame:
-    """Post each text under its rarest coordinate values, as (value, id).
+    """Post each text under its rarest coordinate values, as (value, id, weight).
 
     Two texts that agree on MATCHES coordinates also share one of the COORDINATES - MATCHES + 1
     values that are rarest for either of them, so the long lists of common values are skipped.
+    ``weight`` counts how often other texts have the same values: within a group of near copies it is
+    largest for the text from which the others differ least.
     """
     values = classes.select("id", F.explode("signature").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     ranked = (values.join(shared, "value").groupBy("id")
-              .agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("common")))
+              .agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("common"),
+                   F.sum("n").alias("weight")))
     # Values that no other text has are the rarest and take up the first places.
     places = F.size("common") - (MATCHES - 1)
     return (ranked.where(places > 0)
-            .select("id", F.explode(F.slice("common", F.lit(1), places)).alias("v"))
-            .select(F.col("v.value").alias("value"), "id"))
+            .select("id", "weight", F.explode(F.slice("common", F.lit(1), places)).alias("v"))
+            .select(F.col("v.value").alias("value"), "id", "weight"))
 
 
 def _alike(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -59,21 +62,60 @@ def _alike(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return joined.where(F.size(F.array_intersect("signature_a", "signature_b")) >= MATCHES).select("a", "b")
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle_words: int,
-               percent: int) -> DataFrame:
-    """Pairs whose full shingle sets are similar enough."""
+def _shingle_sets(ids: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """(id, items): the full shingle sets of the chosen documents."""
     @F.pandas_udf("array<bigint>")
     def full_set(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(text, shingle_words).view("int64") for text in texts])
 
-    pairs = staged(pairs, "pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = staged(docs.join(ids, "doc_id").select(F.col("doc_id").alias("id"), full_set("text").alias("items"))
-                  .dropDuplicates(["id"]), "shingle-sets")
-    common = F.size(F.array_intersect("items_a", "items_b"))
-    union = F.size("items_a") + F.size("items_b") - common
-    return (pairs.join(sets.toDF("b", "items_b"), "b").join(sets.toDF("a", "items_a"), "a")
-            .where(100 * common >= percent * union).select("a", "b"))
+    return (docs.join(ids.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
+            .select(F.col("doc_id").alias("id"), full_set("text").alias("items")).dropDuplicates(["id"]))
+
+
+def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b, common, union, distance): sizes of the full sets' intersection and union, Jaccard distance."""
+    common = F.size(F.array_intersect("items_a", "items_b")).cast("bigint")
+    joined = pairs.join(sets.toDF("b", "items_b"), "b").join(sets.toDF("a", "items_a"), "a")
+    return (joined.select("a", "b", common.alias("common"), (F.size("items_a") + F.size("items_b")).alias("both"))
+            .select("a", "b", "common", (F.col("both") - F.col("common")).alias("union"))
+            .withColumn("distance", 1 - F.col("common") / F.col("union")))
+
+
+def _linked(distances: DataFrame, percent: int) -> DataFrame:
+    return distances.where(100 * F.col("common") >= percent * F.col("union")).select("a", "b")
+
+
+def _pairs_apart(spokes: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Members (a, b) of one list that are in different components and may be linked all the same.
+
+    ``spokes`` has (value, id, distance) with the distance to the list's leader.  Jaccard distances obey
+    the triangle inequality: two texts whose distances to the leader differ by more than a link's are no
+    link.  Nor can texts be linked whose shingles are too often their own: no two texts have more in
+    common than either shares with any text at all.
+    """
+    members = spokes.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = members.groupBy("value", "component").agg(F.count("*").alias("n"))
+    main = (sizes.groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                       F.count("*").alias("parts")).where("parts > 1"))
+    apart = staged(members.join(main, "value"), "apart")
+    items = sets.join(apart.select("id").distinct(), "id").select("id", F.explode("items").alias("item"))
+    own = (items.groupBy("item").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1")
+           .groupBy("id").agg(F.count("*").alias("own")))
+    shared = (sets.select("id", F.size("items").alias("size")).join(own, "id", "left")
+              .select("id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"))
+              .where(100 * F.col("shared") >= percent * F.col("size")))
+    apart = staged(apart.join(shared, "id"), "apart")
+    outside = apart.where("component != main").select("value", F.col("id").alias("a"),
+                                                      F.col("component").alias("component_a"),
+                                                      F.col("distance").alias("distance_a"),
+                                                      F.col("size").alias("size_a"), F.col("shared").alias("shared_a"))
+    most = F.least("shared_a", "shared")
+    reach = 1 - percent / 100 + 1e-9
+    return (outside.join(apart.select("value", "id", "component", "distance", "size", "shared"), "value")
+            .where((F.col("component_a") != F.col("component"))
+                   & (F.abs(F.col("distance_a") - F.col("distance")) <= reach)
+                   & (100 * most >= percent * (F.col("size_a") + F.col("size") - most)))
+            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
 
 
 def link_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -82,9 +124,9 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
     Returns (doc_id, n_shingles, component_id, kept), one row per row of ``docs``; component_id
     is the smallest id reachable over links, kept marks that document.  Texts with equal sets
-    form one class and are compared once.  Each value list links its members to one leader; then
-    only members of different components are compared, so a large group of near copies never
-    yields all its pairs.
+    form one class and are compared once.  Members of a value list are compared with its most typical
+    text, and only members that this leaves in different components with each other, as far as their
+    distances to it allow a link: a large group of near copies never yields all its pairs.
 
     Null and empty texts have no shingles and link with nothing.  A row without an id is reported
     with a null component and kept.  Rows that repeat an id count as one document, the row with the
@@ -95,28 +137,20 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     classes = staged(summaries.where("doc_id is not null and n_shingles > 0").groupBy("digest")
                      .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "classes")
     postings = staged(_prefix_postings(classes), "postings")
-    lists = staged(postings.groupBy("value").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
-                   .where("n > 1"), "lists")
-    to_leader = (postings.join(lists, "value").where("id != leader")
-                 .select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct())
-    links = staged(_confirmed(_alike(to_leader, classes), classes, docs, shingle_words, percent), "links")
+    lists = staged(postings.groupBy("value").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("leader"),
+                                                 F.count("*").alias("n")).where("n > 1"), "lists")
+    sets = staged(_shingle_sets(postings.join(lists, "value"), docs, shingle_words), "shingle-sets")
+
+    spokes = postings.join(lists, "value").where("id != leader").select("value", "leader", "id")
+    measured = staged(_distances(spokes.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), sets),
+                      "spokes")
+    links = staged(_linked(measured, percent), "links")
     groups = connected_components(links)
-
-    # Members of one list that are still apart: compare those outside its main component with the rest.
-    members = (postings.join(lists.where("n > 2"), "value").where("id != leader")
-               .join(groups, "id", "left").select("value", "id", F.coalesce("component", "id").alias("component")))
-    main = (members.groupBy("value", "component").agg(F.count("*").alias("n"))
-            .groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                                  F.count("*").alias("parts")).where("parts > 1"))
-    members = staged(members.join(main, "value").select("value", "id", "component", "main"), "members")
-    if not members.isEmpty():
-        outside = members.where("component != main").select("value", F.col("id").alias("a"),
-                                                            F.col("component").alias("component_a"))
-        apart = (outside.join(members, "value").where("component_a != component")
-                 .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
-        more = _confirmed(_alike(apart, classes), classes, docs, shingle_words, percent)
-        links = staged(links.union(more), "links")
-        groups = connected_components(links)
+    apart = _pairs_apart(spokes.join(measured.select(F.col("a").alias("leader"), F.col("b").alias("id"), "distance"),
+                                     ["leader", "id"]).select("value", "id", "distance"), groups, sets, percent)
+    more = staged(_linked(_distances(_alike(apart, classes), sets), percent), "links")
+    if not more.isEmpty():
+        groups = connected_components(links.union(more))
 
     class_groups = (classes.join(groups, "id", "left")
                     .select("digest", F.coalesce("component", "id").alias("component_id")))
