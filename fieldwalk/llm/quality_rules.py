@@ -20,17 +20,16 @@ GOOD, ABSTAIN, BAD = 2, 1, 0
 FALSE_ALARM, CAUGHT, OTHER_DEFECT = 0.001, 0.9, 0.1
 IMAGINED_SHARE = 0.2
 
-#: Each rule: name, measured value, bad-vote condition, good-vote condition; otherwise it abstains.
-_per_word = lambda column: F.col(column) / F.greatest("n_words", F.lit(1))
-_per_char = lambda column: F.col(column) / F.greatest("word_chars", F.lit(1))
+#: Each rule: name, measure, what it is counted against, bad-vote condition, good-vote condition; it
+#: abstains between the two.
 RULES = (
-    ("length", F.col("n_words"), lambda v: v < 10, lambda v: v >= 40),
-    ("word_length", _per_word("word_chars"), lambda v: (v < 2) | (v > 15), lambda v: v.between(3, 11)),
-    ("symbols", _per_word("n_symbols"), lambda v: v > 0.1, lambda v: v <= 0.02),
-    ("repeats", _per_word("n_repeat_words"), lambda v: v > 0.2, lambda v: v <= 0.05),
-    ("lines", F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), lambda v: v > 0.3, lambda v: v == 0),
-    ("capitals", _per_char("n_capitals"), lambda v: v > 0.3, lambda v: v <= 0.15),
-    ("shouting", _per_word("n_shouts"), lambda v: v > 0.1, lambda v: v <= 0.02),
+    ("length", "n_words", None, lambda v: v < 10, lambda v: v >= 40),
+    ("word_length", "word_chars", "n_words", lambda v: (v < 2) | (v > 15), lambda v: v.between(3, 11)),
+    ("symbols", "n_symbols", "n_words", lambda v: v > 0.1, lambda v: v <= 0.02),
+    ("repeats", "n_repeat_words", "n_words", lambda v: v > 0.2, lambda v: v <= 0.05),
+    ("lines", "n_dup_lines", "n_lines", lambda v: v > 0.3, lambda v: v == 0),
+    ("capitals", "n_capitals", "word_chars", lambda v: v > 0.3, lambda v: v <= 0.15),
+    ("shouting", "n_shouts", "n_words", lambda v: v > 0.1, lambda v: v <= 0.02),
 )
 
 
@@ -85,8 +84,9 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 def votes() -> list[Column]:
     """The vote of each rule on a row of measures."""
-    return [F.when(bad(value), BAD).when(good(value), GOOD).otherwise(ABSTAIN)
-            for _, value, bad, good in RULES]
+    measured = lambda column, per: F.col(column) / F.greatest(per, F.lit(1)) if per else F.col(column)
+    return [F.when(bad(measured(column, per)), BAD).when(good(measured(column, per)), GOOD).otherwise(ABSTAIN)
+            for _, column, per, bad, good in RULES]
 
 
 def fit_rules(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 100) -> list[tuple[float, list]]:
