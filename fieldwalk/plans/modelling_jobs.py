@@ -194,7 +194,7 @@ def _fee_table(spark: SparkSession, base_dir: str) -> DataFrame:
     table, _ = prepared(spark, base_dir)
     fees = latest(spark, base_dir).select("id", F.col("fee_value").alias("__fee"))
     drop_fee = F.concat(F.slice("features", 1, FEE_POSITION),
-                        F.slice("features", FEE_POSITION + 2, 1 << 20))
+                        F.slice("features", F.lit(FEE_POSITION + 2), F.size("features")))
     return cut_lineage(table.join(fees, "id").where(~is_missing("__fee") & (F.col("__fee") > 0))
                        .select("id", "split", drop_fee.alias("features"), F.log(F.col("__fee")).alias("target")))
 

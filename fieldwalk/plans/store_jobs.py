@@ -7,8 +7,9 @@ never stored.  The zone is part of the stored row, so a prospect that moved
 is stored under its new zone and no longer under the old one.
 
 Every merge writes a new version of the dataset (partitioned by zone) and
-then commits it (``sources.versioned``): applying a batch twice gives the
-same table, and a restart resumes at the first batch without a commit.
+then commits it (``sources.versioned``) with the time of its last delivery.
+A later run, after a stop or after new deliveries, takes up the rows received
+after that time.
 """
 
 from __future__ import annotations
@@ -33,56 +34,47 @@ def merge_batch(current: DataFrame | None, batch_zoned: DataFrame) -> DataFrame:
     return prep.latest_versions(rows).select(*cols)
 
 
-def cut_batches(rows: DataFrame, cut_values: Sequence) -> list[DataFrame]:
-    """Rows cut at received_at cut-offs (columns or literals): [.., c1), [c1, c2), ..., [ck, ..)."""
-    bounds = [None, *cut_values, None]
-    out = []
-    for lo, hi in zip(bounds, bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("received_at") >= lo)
-        if hi is not None:
-            cond = cond & (F.col("received_at") < hi)
-        out.append(rows.where(cond))
-    return out
+def cut_times(rows: DataFrame) -> list[int]:
+    """Quartiles of received_at in microseconds, where the first build is cut into batches."""
+    micros = rows.agg(F.percentile_approx(F.unix_micros("received_at"), [0.25, 0.5, 0.75], 10_000)).first()[0]
+    return sorted(set(micros or []))
 
 
-def upsert_batches(spark: SparkSession, batches: Sequence[DataFrame], history: DataFrame, zones: DataFrame,
-                   store: str) -> DataFrame:
-    """Merge ``batches`` in order into the versioned zoned store; returns the current table."""
+def upsert_deliveries(spark: SparkSession, rows: DataFrame, history: DataFrame, zones: DataFrame, store: str,
+                      cuts: Sequence[int]) -> DataFrame:
+    """Merge all rows received since the store's last commit, in batches cut at ``cuts`` (microseconds).
+
+    A batch holds the rows received up to its cut; the last one everything after.
+    Ids that have become accounts since they were stored are dropped.
+    """
     log = CommitLog(spark, store)
     box_grid = zoning.BoxGrid(zones)
-    last = log.last()
+    last, done = log.last(), log.through()
     current = read_zoned(spark, last[1]) if last else None
-    for step, batch in enumerate(batches):
-        if last is not None and step <= last[0]:
-            continue
-        zoned = zoning.assign_zone(zoning.exclude_known(batch, history), zones, box_grid=box_grid)
-        merged = merge_batch(current, zoned)
+    received = F.unix_micros("received_at")
+    newest = rows.agg(F.max(received)).first()[0]
+    ends = [] if newest is None else [*(c for c in sorted(cuts) if c < newest), newest]
+    ends = [end for end in ends if done is None or end > done]
+    if not ends and current is not None and not current.join(history, "id", "left_semi").isEmpty():
+        ends = [done]  # nothing new, but stored ids have become accounts
+    for end in ends:
+        batch = rows.where((received <= end) & (received > (done if done is not None else -(1 << 62))))
+        merged = merge_batch(current, zoning.assign_zone(batch, zones, box_grid=box_grid))
+        step = 0 if last is None else last[0] + 1
         folder = log.new_folder(step)
-        write_zoned(merged, folder)
-        log.commit(step, folder)
-        current = read_zoned(spark, folder)
-        last = (step, folder)
-    if current is None:
-        return spark.createDataFrame([], ZONED_PROSPECTS)
-    return current
+        write_zoned(zoning.exclude_known(merged, history), folder)
+        log.commit(step, folder, end)
+        current, last, done = read_zoned(spark, folder), (step, folder), end
+    return spark.createDataFrame([], ZONED_PROSPECTS) if current is None else current
 
 
 def upsert_zoned_prospects(spark: SparkSession, base_dir: str, store: str | None = None,
-                           cutoffs: Sequence | None = None) -> DataFrame:
-    """Build the zoned store from the first delivery batch and merge the later ones into it.
+                           cutoffs: Sequence[int] | None = None) -> DataFrame:
+    """Bring the zoned store up to date with all deliveries; a new store is built batch by batch.
 
-    Without cut-offs the deliveries are cut at the quartiles of received_at.
+    ``cutoffs`` are received_at times in microseconds at which batches end; by
+    default the quartiles.
     """
-    store = store or work_path(spark, "store")
     rows = tables.prospects(spark, base_dir)
-    if cutoffs is None:
-        micros = rows.agg(F.percentile_approx(F.unix_micros("received_at"), [0.25, 0.5, 0.75], 10_000)).first()[0]
-        cutoffs = sorted({int(m) for m in (micros or [])})
-        cut_values = [F.timestamp_micros(F.lit(m)) for m in cutoffs]
-    else:
-        cut_values = [F.lit(c) for c in cutoffs]
-    batches = cut_batches(rows, cut_values)
-    return upsert_batches(spark, batches, tables.account_history(spark, base_dir),
-                          tables.zones(spark, base_dir), store)
+    return upsert_deliveries(spark, rows, tables.account_history(spark, base_dir), tables.zones(spark, base_dir),
+                             store or work_path(spark, "store"), cut_times(rows) if cutoffs is None else cutoffs)

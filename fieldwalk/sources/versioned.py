@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+RECORD = "step long, folder string, through long"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -35,14 +37,20 @@ class CommitLog:
     def new_folder(self, step: int) -> str:
         return f"{self.root}/step={step:08d}-{uuid.uuid4().hex[:12]}"
 
-    def commit(self, step: int, folder: str) -> None:
-        record = self.spark.createDataFrame([(int(step), folder)], "step long, folder string")
+    def commit(self, step: int, folder: str, through: int | None = None) -> None:
+        """Record a finished step; ``through`` says how far its input reaches, if that is a number."""
+        record = self.spark.createDataFrame([(int(step), folder, through)], RECORD)
         record.coalesce(1).write.mode("append").json(self.log)
 
     def entries(self) -> DataFrame | None:
         if not path_exists(self.spark, self.log):
             return None
-        return self.spark.read.schema("step long, folder string").json(self.log)
+        return self.spark.read.schema(RECORD).json(self.log)
+
+    def through(self) -> int | None:
+        """How far the input of all finished steps reaches."""
+        entries = self.entries()
+        return None if entries is None else entries.agg(F.max("through")).first()[0]
 
     def last(self) -> tuple[int, str] | None:
         entries = self.entries()

@@ -165,6 +165,45 @@ def test_start_files_are_numbered_by_position(spark, tmp_path):
     assert got[1].lon == 1.5
 
 
+def test_start_files_are_read_by_column_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,lat,lon\n10,41.8, 12.5\n20,,\n")
+    (tmp_path / "b.csv").write_text("lon,id,lat\n12.6,30,41.9\n")
+    got = start_files.read_start_files(spark, str(tmp_path)).orderBy("start_no").collect()
+    assert [(r.start_no, r.lat, r.lon) for r in got] == [(1, 41.8, 12.5), (2, None, None), (3, 41.9, 12.6)]
+    (tmp_path / "c.csv").write_text("id,latitude,lon\n1,2,3\n")
+    with pytest.raises(csv_files.HeaderMismatch):
+        start_files.read_start_files(spark, str(tmp_path))
+
+
+def test_deliveries_are_read_by_column_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("lon_x,extra,id,lat_x\n12.5,x,1,41.8\n")
+    schema = "id bigint, lat_x double, lon_x double"
+    load = csv_files.load_csv(spark, str(tmp_path), spark.createDataFrame([], schema).schema)
+    assert [tuple(r) for r in load.rows.collect()] == [(1, 41.8, 12.5)]
+    assert load.quarantine.isEmpty()
+
+
+def test_merge_refuses_headers_that_differ_in_case(spark, tmp_path):
+    for folder, header in (("a", "id,x"), ("b", "ID,X")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "part.csv").write_text(f"{header}\n1,2\n")
+    with pytest.raises(csv_files.HeaderMismatch):
+        csv_files.merge_csv_folders(spark, [str(tmp_path / "a"), str(tmp_path / "b")], str(tmp_path / "out"))
+
+
+def test_upsert_takes_up_new_deliveries_and_accounts(spark, small, tmp_path):
+    rows, history = tables.prospects(spark, small), tables.account_history(spark, small)
+    zones, store = tables.zones(spark, small), str(tmp_path / "grown")
+    middle = store_jobs.cut_times(rows)[1]
+    early = rows.where(F.unix_micros("received_at") <= middle)
+    few = history.where("id % 2 = 0")
+    store_jobs.upsert_deliveries(spark, early, few, zones, store, store_jobs.cut_times(early))
+    grown = store_jobs.upsert_deliveries(spark, rows, few, zones, store, store_jobs.cut_times(rows))
+    assert grown.where("id % 2 = 1").join(history, "id", "left_semi").count() > 0
+    final = store_jobs.upsert_deliveries(spark, rows, history, zones, store, [])
+    assert_matches_sql(final, small, zoning_sql.LATEST_KEPT_ROWS_SQL)
+
+
 def test_upsert_equals_latest_kept_versions(spark, small, tmp_path):
     store = str(tmp_path / "store")
     result = store_jobs.upsert_zoned_prospects(spark, small, store)
