@@ -18,6 +18,7 @@ ORACLE_SQL = {
     "reachable_prospects": routing_sql.REACHABLE_PROSPECTS_SQL,
     "best_first_stop": routing_sql.BEST_FIRST_STOP_SQL,
     "plan_routes": routing_sql.PLAN_ROUTES_SQL,
+    "routes_by_plan_day": routing_sql.ROUTES_BY_PLAN_DAY_SQL,
     "route_summary": routing_sql.ROUTE_SUMMARY_SQL,
     "route_legs": routing_sql.ROUTE_LEGS_SQL,
     "shared_route_stops": routing_sql.SHARED_ROUTE_STOPS_SQL,
@@ -26,6 +27,7 @@ ORACLE_SQL = {
     "unrouted_value_by_zone": routing_sql.UNROUTED_VALUE_BY_ZONE_SQL,
     "route_budget_sweep": routing_sql.ROUTE_BUDGET_SWEEP_SQL,
     "upsert_zoned_prospects": zoning_sql.LATEST_KEPT_ROWS_SQL,
+    "delivery_changes": zoning_sql.DELIVERY_CHANGES_SQL,
     "export_zone_csv": zoning_sql.ZONE_PROSPECTS_SQL,
     "latest_prospect_versions": modelling_sql.LATEST_VERSIONS_SQL,
     "split_prospects": modelling_sql.SPLIT_SQL,

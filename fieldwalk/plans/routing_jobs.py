@@ -77,6 +77,20 @@ def plan_routes(spark: SparkSession, base_dir: str, output_path: str | None = No
     return read_route_stops(spark, output_path)
 
 
+def routes_by_plan_day(spark: SparkSession, base_dir: str, days: Sequence[str] | None = None) -> DataFrame:
+    """The routes of each field day, all days by default, planned in one run.
+
+    Starts do not affect each other, so a day's routes are the same whichever other days are planned.
+    """
+    starts = tables.start_points(spark, base_dir)
+    if days is not None:
+        starts = starts.where(F.col("plan_day").isin([F.lit(day).cast("date") for day in days]))
+    routes = plan_routes(spark, base_dir, starts=starts)
+    day_of = starts.select(F.col("start_no").alias("__no"), "plan_day")
+    return (routes.join(day_of, route_reports.route_start_no() == F.col("__no"))
+            .select("plan_day", *routes.columns))
+
+
 def route_stops(spark: SparkSession, base_dir: str, params: RouteParams = RouteParams()) -> DataFrame:
     """The planned stops without writing them."""
     return _plan(spark, base_dir, params).stops

@@ -208,3 +208,8 @@ SELECT s.start_no,
 FROM start_points s LEFT JOIN nearest n USING (start_no) LEFT JOIN sizes z ON z.jurisdiction = n.jurisdiction
      LEFT JOIN final f ON f.start_no = s.start_no
 WHERE s.start_no NOT IN (SELECT start_no FROM kept)"""
+
+ROUTES_BY_PLAN_DAY_SQL = f"""
+SELECT s.plan_day, r.* FROM ({PLAN_ROUTES_SQL}) r
+JOIN start_points s ON s.start_no = CAST(regexp_extract(r.route_id, '_([0-9]+)$', 1) AS BIGINT)
+"""

@@ -78,3 +78,27 @@ def upsert_zoned_prospects(spark: SparkSession, base_dir: str, store: str | None
     rows = tables.prospects(spark, base_dir)
     return upsert_deliveries(spark, rows, tables.account_history(spark, base_dir), tables.zones(spark, base_dir),
                              store or work_path(spark, "store"), cut_times(rows) if cutoffs is None else cutoffs)
+
+
+def delivery_changes(spark: SparkSession, base_dir: str, since: str = "2025-07-01 00:00:00+00:00") -> DataFrame:
+    """Prospects that deliveries since a time added, moved to another zone or repriced.
+
+    Both versions of an id, the newest of all its records and the newest of those received before
+    ``since``, come from one aggregation.  Existing accounts are left out.
+    """
+    before = F.col("received_at") < F.lit(since).cast("timestamp")
+    version = F.struct("lat_x", "lon_x", "fee_value")
+    kept = zoning.exclude_known(tables.prospects(spark, base_dir), tables.account_history(spark, base_dir))
+    both = kept.groupBy("id").agg(F.max_by(version, "updated_at").alias("new"),
+                                  F.max_by(version, F.when(before, F.col("updated_at"))).alias("old"))
+    zones = tables.zones(spark, base_dir)
+    flat = both.select("id", F.col("old").isNull().alias("added"),
+                       *(F.col(f"{v}.{c}").alias(f"{v}_{c}") for v in ("new", "old") for c in ("lat_x", "lon_x", "fee_value")))
+    for v in ("old", "new"):
+        flat = zoning.assign_zone(flat, zones, lat=f"{v}_lat_x", lon=f"{v}_lon_x", out_col=f"{v}_jurisdiction")
+    moved = F.col("old_jurisdiction") != F.col("new_jurisdiction")
+    change = (F.when(F.col("added"), "added").when(moved, "moved")
+              .when(~F.col("old_fee_value").eqNullSafe(F.col("new_fee_value")), "repriced"))
+    return flat.withColumn("change", change).where("change is not null").select(
+        "id", "change", F.when(~F.col("added"), F.col("old_jurisdiction")).alias("old_jurisdiction"),
+        "new_jurisdiction", F.col("old_fee_value").alias("old_fee"), F.col("new_fee_value").alias("new_fee"))

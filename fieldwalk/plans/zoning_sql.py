@@ -159,3 +159,19 @@ FROM placed GROUP BY cell_lat, cell_lon, jurisdiction"""
 
 
 PROSPECT_DENSITY_CELLS_SQL = density_cells_sql()
+
+DELIVERY_CHANGES_SQL = f"""
+WITH {USABLE_BOXES}, {KEPT_ROWS},
+newest AS (
+  SELECT k.*, {_zone_of('k')} AS zone FROM kept_rows k
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1
+),
+earlier AS (
+  SELECT k.*, {_zone_of('k')} AS zone FROM kept_rows k WHERE received_at < TIMESTAMPTZ '2025-07-01 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1
+)
+SELECT n.id, CASE WHEN e.id IS NULL THEN 'added' WHEN e.zone <> n.zone THEN 'moved' ELSE 'repriced' END AS change,
+       e.zone AS old_jurisdiction, n.zone AS new_jurisdiction, e.fee_value AS old_fee, n.fee_value AS new_fee
+FROM newest n LEFT JOIN earlier e ON e.id = n.id
+WHERE e.id IS NULL OR e.zone <> n.zone OR e.fee_value IS DISTINCT FROM n.fee_value
+"""

@@ -8,7 +8,7 @@ from fieldwalk.functions.geo import haversine_m
 from fieldwalk.operators import route_reports, routing
 from fieldwalk.operators.nearest import nearest
 from fieldwalk.operators.routing import RouteParams
-from fieldwalk.plans import routing_jobs, routing_sql
+from fieldwalk.plans import routing_jobs, routing_sql, zoning_jobs
 from helpers import assert_matches_sql
 
 ZONED = "id long, lat_x double, lon_x double, fee_value double, jurisdiction string"
@@ -188,3 +188,18 @@ def test_hot_start_pairs_are_spread_over_buckets(spark):
     a = _plan(spark, pois, params=small_buckets).stops.collect()
     b = _plan(spark, pois).stops.collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_routes_by_plan_day_match_sql(spark, small):
+    assert_matches_sql(routing_jobs.routes_by_plan_day(spark, small), small, routing_sql.ROUTES_BY_PLAN_DAY_SQL)
+
+
+def test_broken_route_reports_each_rule_once(spark, small):
+    """A visit under another zone's label breaks 'zone' and 'route_id', each reported once."""
+    stops = routing_jobs.plan_routes(spark, small)
+    route = stops.where("stop_order = 2").orderBy("route_id").first()["route_id"]
+    changed = stops.withColumn("jurisdiction_id", F.when((F.col("route_id") == route) & (F.col("stop_order") == 2),
+                                                         "elsewhere").otherwise(F.col("jurisdiction_id")))
+    zoned = zoning_jobs.zoned_prospects(spark, small)
+    assert route_reports.broken_rules(stops, zoned).isEmpty()
+    assert sorted(map(tuple, route_reports.broken_rules(changed, zoned).collect())) == [(route, "route_id"), (route, "zone")]

@@ -213,6 +213,10 @@ def test_upsert_equals_latest_kept_versions(spark, small, tmp_path):
     assert_matches_sql(again, small, zoning_sql.LATEST_KEPT_ROWS_SQL)
 
 
+def test_delivery_changes_match_sql(spark, small):
+    assert_matches_sql(store_jobs.delivery_changes(spark, small), small, zoning_sql.DELIVERY_CHANGES_SQL)
+
+
 def test_zone_stream_survives_restarts(spark, small, tmp_path):
     inbox, out, ckpt = tmp_path / "inbox", str(tmp_path / "out"), str(tmp_path / "ckpt")
     rows = tables.prospects(spark, small).withColumn("__k", F.pmod(F.hash("id", "updated_at"), F.lit(4)))
