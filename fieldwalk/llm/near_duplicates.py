@@ -73,48 +73,65 @@ def _shingle_sets(ids: DataFrame, docs: DataFrame, shingle_words: int) -> DataFr
 
 
 def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b, common, union, distance): sizes of the full sets' intersection and union, Jaccard distance."""
+    """(a, b, common, union): sizes of the full sets' intersection and union."""
     common = F.size(F.array_intersect("items_a", "items_b")).cast("bigint")
     joined = pairs.join(sets.toDF("b", "items_b"), "b").join(sets.toDF("a", "items_a"), "a")
     return (joined.select("a", "b", common.alias("common"), (F.size("items_a") + F.size("items_b")).alias("both"))
-            .select("a", "b", "common", (F.col("both") - F.col("common")).alias("union"))
-            .withColumn("distance", 1 - F.col("common") / F.col("union")))
+            .select("a", "b", "common", (F.col("both") - F.col("common")).alias("union")))
 
 
 def _linked(distances: DataFrame, percent: int) -> DataFrame:
     return distances.where(100 * F.col("common") >= percent * F.col("union")).select("a", "b")
 
 
+def _deviations(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """What each member (leader, id) has and its leader lacks, or the other way round.
+
+    Adds ``items`` and, in units of 1 / (2 * (100 + percent)) items, ``excess``: two members are linked just
+    when their deviations share (excess_a + excess_b) items or more.  ``need`` is the least number of shared
+    items with any member of another component; it is never below 1, as one of the two has no link to the leader.
+    """
+    deviation = F.concat(F.array_except("items_id", "items_leader"), F.array_except("items_leader", "items_id"))
+    slack = F.col("size_leader") * (100 - percent)
+    partner = F.when(F.col("excess") <= slack, slack + 1).otherwise(-slack)
+    return (members.join(sets.toDF("id", "items_id"), "id").join(sets.toDF("leader", "items_leader"), "leader")
+            .select(*members.columns, F.size("items_id").cast("bigint").alias("size"),
+                    F.size("items_leader").cast("bigint").alias("size_leader"), deviation.alias("items"))
+            .withColumn("excess", F.size("items") * (100 + percent) - F.col("size") * (100 - percent))
+            .withColumn("need", F.ceil((F.col("excess") + partner) / (2 * (100 + percent))).cast("int"))
+            .drop("size", "size_leader"))
+
+
 def _pairs_apart(spokes: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Members (a, b) of one list that are in different components and may be linked all the same.
+    """Members (a, b) of one leader that are in different components and may be linked all the same.
 
-    ``spokes`` has (value, id, distance) with the distance to the list's leader.  Jaccard distances obey
-    the triangle inequality: two texts whose distances to the leader differ by more than a link's are no
-    link.  Nor can texts be linked whose shingles are too often their own: no two texts have more in
-    common than either shares with any text at all.
+    Near copies of one text have nearly all shingles in common, so they are told apart by their deviations
+    from the leader: linked members of different components share some.  Members are posted under their
+    rarest deviations only, as many as it takes to meet every partner, and a meeting counts only if the
+    deviations after it can still make up a link.
     """
     members = spokes.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = members.groupBy("value", "component").agg(F.count("*").alias("n"))
-    main = (sizes.groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                                       F.count("*").alias("parts")).where("parts > 1"))
-    apart = staged(members.join(main, "value"), "apart")
-    items = sets.join(apart.select("id").distinct(), "id").select("id", F.explode("items").alias("item"))
-    own = (items.groupBy("item").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1")
-           .groupBy("id").agg(F.count("*").alias("own")))
-    shared = (sets.select("id", F.size("items").alias("size")).join(own, "id", "left")
-              .select("id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"))
-              .where(100 * F.col("shared") >= percent * F.col("size")))
-    apart = staged(apart.join(shared, "id"), "apart")
-    outside = apart.where("component != main").select("value", F.col("id").alias("a"),
-                                                      F.col("component").alias("component_a"),
-                                                      F.col("distance").alias("distance_a"),
-                                                      F.col("size").alias("size_a"), F.col("shared").alias("shared_a"))
-    most = F.least("shared_a", "shared")
-    reach = 1 - percent / 100 + 1e-9
-    return (outside.join(apart.select("value", "id", "component", "distance", "size", "shared"), "value")
+    sizes = members.groupBy("leader", "component").agg(F.count("*").alias("n"))
+    main = (sizes.groupBy("leader").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                        F.count("*").alias("parts")).where("parts > 1").drop("parts"))
+    apart = staged(_deviations(members.join(main, "leader"), sets, percent), "apart")
+    items = apart.select("leader", "id", F.explode("items").alias("item"))
+    shared = items.groupBy("leader", "item").agg(F.count("*").alias("n")).where("n > 1")
+    common = (items.join(shared, ["leader", "item"]).groupBy("leader", "id")
+              .agg(F.sort_array(F.collect_list(F.struct("n", "item"))).alias("common")))
+    # Deviations that no other member has are the rarest and take up the first places.
+    places = F.size("common") - F.col("need") + 1
+    posted = staged(apart.drop("items").join(common, ["leader", "id"]).where(places > 0)
+                    .select("leader", "id", "component", "main", "excess", F.size("common").alias("n"),
+                            F.posexplode(F.slice("common", F.lit(1), places)).alias("place", "c"))
+                    .select("leader", F.col("c.item").alias("item"), "id", "component", "main", "excess",
+                            (F.col("n") - F.col("place")).alias("ahead")), "deviations")
+    outside = posted.where("component != main").select(
+        "leader", "item", F.col("id").alias("a"), F.col("component").alias("component_a"),
+        F.col("excess").alias("excess_a"), F.col("ahead").alias("ahead_a"))
+    return (outside.join(posted, ["leader", "item"])
             .where((F.col("component_a") != F.col("component"))
-                   & (F.abs(F.col("distance_a") - F.col("distance")) <= reach)
-                   & (100 * most >= percent * (F.col("size_a") + F.col("size") - most)))
+                   & (2 * (100 + percent) * F.least("ahead_a", "ahead") >= F.col("excess_a") + F.col("excess")))
             .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
 
 
@@ -125,8 +142,8 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     Returns (doc_id, n_shingles, component_id, kept), one row per row of ``docs``; component_id
     is the smallest id reachable over links, kept marks that document.  Texts with equal sets
     form one class and are compared once.  Members of a value list are compared with its most typical
-    text, and only members that this leaves in different components with each other, as far as their
-    distances to it allow a link: a large group of near copies never yields all its pairs.
+    text, and only members that this leaves in different components with each other, where they deviate from
+    it alike: a large group of near copies never yields all its pairs.
 
     Null and empty texts have no shingles and link with nothing.  A row without an id is reported
     with a null component and kept.  Rows that repeat an id count as one document, the row with the
@@ -142,12 +159,10 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     sets = staged(_shingle_sets(postings.join(lists, "value"), docs, shingle_words), "shingle-sets")
 
     spokes = postings.join(lists, "value").where("id != leader").select("value", "leader", "id")
-    measured = staged(_distances(spokes.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), sets),
-                      "spokes")
-    links = staged(_linked(measured, percent), "links")
+    to_leader = spokes.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+    links = staged(_linked(_distances(to_leader, sets), percent), "links")
     groups = connected_components(links)
-    apart = _pairs_apart(spokes.join(measured.select(F.col("a").alias("leader"), F.col("b").alias("id"), "distance"),
-                                     ["leader", "id"]).select("value", "id", "distance"), groups, sets, percent)
+    apart = _pairs_apart(spokes.select("leader", "id").distinct(), groups, sets, percent)
     more = staged(_linked(_distances(_alike(apart, classes), sets), percent), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))

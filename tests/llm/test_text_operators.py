@@ -96,14 +96,16 @@ def _shingles(text, size):
     return {tuple(w[i:i + size]) for i in range(max(1, len(w) - size + 1))} if w else set()
 
 
-def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs):
+@pytest.mark.parametrize("edits", [10 ** 9, 9], ids=["edits of their own", "edits in common"])
+def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs, edits):
     rng = random.Random(5)
     original = [f"w{i}" for i in range(90)]
     texts = []
     for n in range(120):  # near copies of one text, more and more edited, and unrelated texts
         copy = list(original) if n < 90 else [f"u{n}x{i}" for i in range(40)]
         for _ in range(rng.randrange(5)):
-            copy[rng.randrange(len(copy))] = f"e{rng.random()}"
+            edit = rng.randrange(edits)
+            copy[edit * 7 % len(copy)] = f"e{edit}"
         texts.append((n + 100, " ".join(copy)))
     rows = [(i, t) for i, t in ODD if i is not None] + texts
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
