@@ -17,7 +17,9 @@ from fieldwalk.operators.routing import RouteParams
 from fieldwalk.plans.zoning_jobs import zoned_prospects
 from fieldwalk.session import cut_lineage, work_path
 from fieldwalk.sources import tables
+from fieldwalk.sources.parquet_scan import scan_zoned_folder
 from fieldwalk.sources.route_files import read_route_stops, write_route_stops
+from fieldwalk.sources.start_files import read_start_files
 
 
 def _plan(spark: SparkSession, base_dir: str, params: RouteParams = RouteParams()) -> routing.RoutePlan:
@@ -58,6 +60,13 @@ def best_first_stop(spark: SparkSession, base_dir: str, params: RouteParams = Ro
     return routing.best_first_stops(reachable_prospects(spark, base_dir, params), params)
 
 
+def _write_plan(spark: SparkSession, starts: DataFrame, zoned: DataFrame, output_path: str | None,
+                params: RouteParams) -> DataFrame:
+    output_path = output_path or work_path(spark, "routes")
+    write_route_stops(routing.plan(starts, zoned, params).kept, output_path)
+    return read_route_stops(spark, output_path)
+
+
 def plan_routes(spark: SparkSession, base_dir: str, output_path: str | None = None,
                 params: RouteParams = RouteParams(), starts: DataFrame | None = None,
                 zoned: DataFrame | None = None) -> DataFrame:
@@ -69,12 +78,21 @@ def plan_routes(spark: SparkSession, base_dir: str, output_path: str | None = No
     so a rerun after a failure writes every route exactly once.  Returns the
     stops as read back from the files.
     """
-    output_path = output_path or work_path(spark, "routes")
     starts = starts if starts is not None else tables.start_points(spark, base_dir)
     zoned = zoned if zoned is not None else zoned_prospects(spark, base_dir)
-    plan = routing.plan(starts, zoned, params)
-    write_route_stops(plan.kept, output_path)
-    return read_route_stops(spark, output_path)
+    return _write_plan(spark, starts, zoned, output_path, params)
+
+
+def plan_routes_from_files(spark: SparkSession, zoned_path: str, start_path: str, output_path: str | None = None,
+                           report_path: str | None = None, params: RouteParams = RouteParams()) -> DataFrame:
+    """Plan routes from the dataset that ``zone_prospects`` stored and from start CSV files.
+
+    Starts are numbered by their position in the files.  Parquet files that cannot be read are
+    left out and listed, with the reason, in a CSV folder at ``report_path``.
+    """
+    scan = scan_zoned_folder(spark, zoned_path)
+    scan.skipped.write.mode("overwrite").option("header", True).csv(report_path or work_path(spark, "skipped-files"))
+    return _write_plan(spark, read_start_files(spark, start_path), scan.rows, output_path, params)
 
 
 def routes_by_plan_day(spark: SparkSession, base_dir: str, days: Sequence[str] | None = None) -> DataFrame:

@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwalk.session import cut_lineage
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -63,8 +65,22 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     return out
 
 
-def _column(ref: str) -> str:
-    return re.match(r"[A-Z]+", ref).group(0)
+def _column(ref: str | None, before: int) -> int:
+    """Number of a cell's column; cells without a reference follow the one ``before``."""
+    if ref is None:
+        return before + 1
+    number = 0
+    for letter in re.match(r"[A-Z]+", ref).group(0):
+        number = number * 26 + ord(letter) - 64
+    return number
+
+
+def _row_cells(row, strings: list[str]) -> dict[int, str | None]:
+    cells, column = {}, 0
+    for cell in row.iter(f"{_MAIN}c"):
+        column = _column(cell.get("r"), column)
+        cells[column] = _cell_text(cell, strings)
+    return cells
 
 
 def _cell_text(cell, strings: list[str]) -> str | None:
@@ -101,7 +117,7 @@ def first_sheet_ids(content: bytes, header: str = "id") -> list[int]:
         for _, row in ET.iterparse(io.BytesIO(book.read(sheet))):
             if row.tag != f"{_MAIN}row":
                 continue
-            cells = {_column(c.get("r")): _cell_text(c, strings) for c in row.iter(f"{_MAIN}c")}
+            cells = _row_cells(row, strings)
             if first_row:
                 column = next((col for col, text in cells.items() if text == header), None)
                 if column is None:
@@ -124,7 +140,7 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             try:
                 ids = first_sheet_ids(bytes(content))
                 yield pd.DataFrame({"id": pd.Series(ids, dtype="int64"), "source_file": name, "reason": None})
-            except (WorkbookError, zipfile.BadZipFile, KeyError, ET.ParseError, ValueError) as err:
+            except Exception as err:  # damage shows as many kinds of error; each is reported, none stops the rest
                 reason = "no_id_column" if str(err) == "no id column" else "unreadable"
                 yield pd.DataFrame({"id": pd.Series([None], dtype="Int64"), "source_file": [name],
                                     "reason": [reason]})
@@ -135,7 +151,7 @@ def history_ids_from_workbooks(spark: SparkSession, folder: str) -> WorkbookIds:
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
              .select("path", "content"))
     decoded = files.mapInPandas(_decode, "id bigint, source_file string, reason string")
-    decoded = decoded.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else decoded.cache()
+    decoded = cut_lineage(decoded)
     ids = decoded.where(F.col("reason").isNull()).select("id", "source_file")
     problems = decoded.where(F.col("reason").isNotNull()).select("source_file", "reason")
     return WorkbookIds(ids, problems)

@@ -1,4 +1,5 @@
 import io
+import re
 import zipfile
 from datetime import datetime
 
@@ -101,6 +102,20 @@ def test_tolerant_scan_skips_and_reports(spark, small, tmp_path):
                        "text.parquet": "unreadable", "nolat.parquet": "missing_column"}
 
 
+def test_tolerant_scan_reads_the_stored_zones(spark, small, tmp_path):
+    folder = str(tmp_path / "zoned zones")
+    zoning_jobs.zone_prospects(spark, small, folder)
+    damaged = tmp_path / "zoned zones" / "jurisdiction=Unknown" / "damaged pages.parquet"
+    spark.range(20_000).select("id", F.rand(1).alias("lat_x")).coalesce(1).write.parquet(str(tmp_path / "pages"))
+    content = bytearray(next((tmp_path / "pages").glob("*.parquet")).read_bytes())
+    content[1000:9000] = b"\xff" * 8000  # made-up damage: the footer stays sound
+    damaged.write_bytes(content)
+    scan = parquet_scan.scan_zoned_folder(spark, folder)
+    assert_matches_sql(scan.rows, small, zoning_sql.ZONE_PROSPECTS_SQL)
+    assert [(r.path.rsplit("/", 1)[-1], r.reason) for r in scan.skipped.collect()] == [
+        ("damaged%20pages.parquet", "unreadable")]
+
+
 def _workbook(header, rows):
     """A tiny made-up workbook: first sheet with ids as numbers, numeric text and blanks."""
     strings, cells = [], []
@@ -151,6 +166,22 @@ def test_workbook_ids(spark, tmp_path):
         ("bad.xlsx", "unreadable"), ("noid.xlsx", "no_id_column")}
 
 
+def test_workbooks_without_references_or_damaged(spark, tmp_path):
+    with zipfile.ZipFile(io.BytesIO(_workbook(["name", "id"], [["a", 11], ["b", 12]]))) as book:
+        parts = {name: re.sub(rb' r="[A-Z]+[0-9]+"', b"", book.read(name)) for name in book.namelist()}
+    with zipfile.ZipFile(tmp_path / "plain.xlsx", "w", zipfile.ZIP_DEFLATED) as book:
+        for name, content in parts.items():
+            book.writestr(name, content)
+        sheet = book.getinfo("xl/worksheets/sheet1.xml")
+    damaged = bytearray((tmp_path / "plain.xlsx").read_bytes())
+    start = sheet.header_offset + 30 + len(sheet.filename)
+    damaged[start:start + 20] = b"\xff" * 20  # made-up damage inside the compressed sheet
+    (tmp_path / "damaged.xlsx").write_bytes(damaged)
+    result = workbooks.history_ids_from_workbooks(spark, str(tmp_path))
+    assert sorted((r.id, r.source_file) for r in result.ids.collect()) == [(11, "plain.xlsx"), (12, "plain.xlsx")]
+    assert [tuple(r) for r in result.problems.collect()] == [("damaged.xlsx", "unreadable")]
+
+
 def test_start_files_are_numbered_by_position(spark, tmp_path):
     lines = ["lat,lon,agent_code,plan_day"]
     for f in range(3):
