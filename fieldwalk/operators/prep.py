@@ -54,11 +54,10 @@ def labelled(latest: DataFrame) -> DataFrame:
 
 
 def hash_split(rows: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
-    """id, signed, split: 'test' when md5 bucket mod 1000 is below test_size × 1000."""
+    """The rows with ``split``: 'test' when md5 bucket mod 1000 is below test_size × 1000."""
     h = md5_prefix_int(F.col("id"), seed)
-    return rows.select("id", "signed",
-                       F.when(F.pmod(h, F.lit(1000)) < F.lit(test_size * 1000), F.lit("test"))
-                       .otherwise(F.lit("train")).alias("split"))
+    return rows.withColumn("split", F.when(F.pmod(h, F.lit(1000)) < F.lit(test_size * 1000), F.lit("test"))
+                           .otherwise(F.lit("train")))
 
 
 def _round_half_up(x: Column) -> Column:
@@ -73,11 +72,6 @@ def stratified_split(rows: DataFrame, test_size: float = 0.2, seed: int = 42) ->
     return flagged.select("id", "signed", F.when(F.col("__test"), "test").otherwise("train").alias("split"))
 
 
-def with_latest(split: DataFrame, latest: DataFrame) -> DataFrame:
-    """Split rows joined to the latest version of their id (all columns plus ``split``)."""
-    return split.select("id", "split").join(latest, "id")
-
-
 # --- balancing ------------------------------------------------------------------
 
 def class_sizes(train: DataFrame, label: str = "signed") -> DataFrame:

@@ -12,7 +12,7 @@ boxes without changing the plan shape.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwalk.functions import grid
@@ -163,6 +163,38 @@ def zone_labels(zones: DataFrame) -> DataFrame:
             .distinct())
 
 
+def fee_summary(zoned: DataFrame, zones: DataFrame) -> DataFrame:
+    """Rows, rows with a fee, and total, mean and exact median fee per label; empty labels included.
+
+    Medians are found in two steps, so no zone is sorted in one task: rows are counted per whole euro,
+    then only the fees of the one or two euros that hold the middle ranks are put in order.
+    """
+    fee = F.when(~is_missing("fee_value"), F.col("fee_value"))
+    totals = zoned.groupBy("jurisdiction").agg(
+        F.count(F.lit(1)).alias("prospects"), F.count(fee).alias("with_fee"),
+        F.sum(fee).alias("total_fee"), F.avg(fee).alias("mean_fee"))
+    values = (zoned.where(~is_missing("fee_value")).groupBy("jurisdiction", "fee_value")
+              .agg(F.count(F.lit(1)).alias("times")).withColumn("euros", F.floor("fee_value")))
+    zone = Window.partitionBy("jurisdiction")
+    middle = (values.groupBy("jurisdiction", "euros").agg(F.sum("times").alias("n"))
+              .select("jurisdiction", "euros", F.sum("n").over(zone).alias("rows"),
+                      (F.sum("n").over(zone.orderBy("euros")) - F.col("n")).alias("before"), "n")
+              .withColumn("low", F.floor((F.col("rows") + 1) / 2)).withColumn("high", F.floor(F.col("rows") / 2) + 1)
+              .where((F.col("before") < F.col("high")) & (F.col("before") + F.col("n") >= F.col("low"))))
+    in_order = Window.partitionBy("jurisdiction", "euros").orderBy("fee_value")
+    upto = F.col("before") + F.sum("times").over(in_order)
+    ranked = values.join(middle, ["jurisdiction", "euros"]).withColumn("upto", upto)
+
+    def at(rank: str) -> Column:
+        return F.max(F.when((F.col("upto") >= F.col(rank)) & (F.col("upto") - F.col("times") < F.col(rank)),
+                            F.col("fee_value")))
+    medians = ranked.groupBy("jurisdiction").agg(((at("low") + at("high")) / 2).alias("median_fee"))
+    return (zone_labels(zones).join(totals, "jurisdiction", "left").join(medians, "jurisdiction", "left")
+            .select("jurisdiction", F.coalesce("prospects", F.lit(0)).cast("long").alias("prospects"),
+                    F.coalesce("with_fee", F.lit(0)).cast("long").alias("with_fee"),
+                    F.coalesce("total_fee", F.lit(0.0)).alias("total_fee"), "mean_fee", "median_fee"))
+
+
 def label_counts(zoned: DataFrame, zones: DataFrame) -> DataFrame:
     """Rows and distinct ids per label, zeros for labels holding nothing."""
     counts = zoned.groupBy("jurisdiction").agg(

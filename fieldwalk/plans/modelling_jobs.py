@@ -32,8 +32,8 @@ def split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def split_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Split ids with the latest version of their row, staged once for the passes that follow."""
-    return cut_lineage(prep.with_latest(split(spark, base_dir), latest(spark, base_dir)))
+    """Latest versions with their split, staged once for the passes that follow."""
+    return cut_lineage(split(spark, base_dir))
 
 
 def _train(rows: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def latest_prospect_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def split_prospects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled ids split into train and test by a hash of the id."""
-    return split(spark, base_dir)
+    return split(spark, base_dir).select("id", "signed", "split")
 
 
 def split_prospects_stratified(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -131,12 +131,12 @@ def prepare_prospect_features(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- balancing and outliers --------------------------------------------------------
 
 def oversample_signed(spark: SparkSession, base_dir: str) -> DataFrame:
-    train = split(spark, base_dir).where(F.col("split") == "train")
+    train = split_prospects(spark, base_dir).where(F.col("split") == "train")
     return prep.oversample(train, SEED).select("id", "copy_no", "signed")
 
 
 def undersample_signed(spark: SparkSession, base_dir: str) -> DataFrame:
-    train = split(spark, base_dir).where(F.col("split") == "train")
+    train = split_prospects(spark, base_dir).where(F.col("split") == "train")
     return prep.undersample(train, SEED).select("id", "signed")
 
 

@@ -61,6 +61,11 @@ def zone_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return zoning.label_counts(zoned_prospects(spark, base_dir), tables.zones(spark, base_dir))
 
 
+def zone_fee_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size and fees of every zone, to see which deserve routes first."""
+    return zoning.fee_summary(zoned_prospects(spark, base_dir), tables.zones(spark, base_dir))
+
+
 def known_client_share_by_zone(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per zone, the delivered rows that belong to existing accounts."""
     rows = tables.prospects(spark, base_dir)

@@ -53,6 +53,16 @@ SELECT l.jurisdiction, CAST(count(z.id) AS BIGINT) AS row_count,
 FROM labels l LEFT JOIN zoned_rows z ON z.jurisdiction = l.jurisdiction
 GROUP BY l.jurisdiction"""
 
+ZONE_FEE_SUMMARY_SQL = f"""
+{ZONED_ROWS_CTES},
+labels AS (SELECT DISTINCT CAST(jurisdiction AS VARCHAR) AS jurisdiction FROM zones
+           UNION SELECT 'Unknown'),
+fees AS (SELECT jurisdiction, id, CASE WHEN NOT isnan(fee_value) THEN fee_value END AS fee FROM zoned_rows)
+SELECT l.jurisdiction, count(f.id) AS prospects, count(f.fee) AS with_fee,
+       coalesce(sum(f.fee), 0) AS total_fee, avg(f.fee) AS mean_fee, median(f.fee) AS median_fee
+FROM labels l LEFT JOIN fees f ON f.jurisdiction = l.jurisdiction
+GROUP BY l.jurisdiction"""
+
 KNOWN_CLIENT_SHARE_BY_ZONE_SQL = f"""
 WITH {USABLE_BOXES},
 known AS (SELECT DISTINCT id FROM account_history WHERE id IS NOT NULL),

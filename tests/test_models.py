@@ -11,7 +11,7 @@ def features(spark, medium):
     return table, names
 
 
-@pytest.mark.parametrize("kind", ["logistic", "forest"])
+@pytest.mark.parametrize("kind", ["logistic", "tree", "forest", "boosted", "svm"])
 def test_classifier_beats_constant_guess(spark, features, kind):
     table, _ = features
     train, test = table.where("split = 'train'"), table.where("split = 'test'")
@@ -31,10 +31,16 @@ def test_test_rows_do_not_change_each_other(spark, features):
     assert all(full[i] == s for i, s in part.items())
 
 
-def test_linear_fee_model_beats_median(spark, medium):
-    out = modelling_jobs.regress_fee_linear(spark, medium)
-    m = metrics.regression_metrics(out).first()
-    assert m.r2 >= 0.10
+@pytest.mark.parametrize("job", [modelling_jobs.regress_fee_linear, modelling_jobs.regress_fee_tree,
+                                 modelling_jobs.regress_fee_forest, modelling_jobs.regress_fee_boosted])
+def test_fee_models_explain_part_of_the_fee(spark, medium, job):
+    assert metrics.regression_metrics(job(spark, medium)).first().r2 >= 0.10
+
+
+def test_cross_validation_scores_every_fold(spark, medium):
+    scores = modelling_jobs.cross_validate_regressor(spark, medium).collect()
+    held_out = [r for r in scores if r.fold in range(5) and r.part.startswith("val")]
+    assert len(held_out) == 5 and all(r.r2 >= 0.05 for r in held_out)
 
 
 def test_feature_importances_sum_to_one(spark, small):

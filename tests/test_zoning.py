@@ -102,6 +102,7 @@ def test_validate_zones_finds_each_problem(spark):
     ("exclude_known_clients", zoning_sql.EXCLUDE_KNOWN_CLIENTS_SQL),
     ("assign_zone", zoning_sql.ASSIGN_ZONE_SQL),
     ("zone_label_counts", zoning_sql.ZONE_LABEL_COUNTS_SQL),
+    ("zone_fee_summary", zoning_sql.ZONE_FEE_SUMMARY_SQL),
     ("known_client_share_by_zone", zoning_sql.KNOWN_CLIENT_SHARE_BY_ZONE_SQL),
     ("multi_zone_prospects", zoning_sql.MULTI_ZONE_PROSPECTS_SQL),
     ("unmatched_history_ids", zoning_sql.UNMATCHED_HISTORY_IDS_SQL),
