@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from array import array
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -169,6 +170,31 @@ def test_language_model_scores_sum_to_one(spark, odd_docs, no_docs):
     assert all(r.score == 0 for r in score_texts(odd_docs, F.lit(False)).collect())
 
 
+def test_language_model_keeps_rare_pairs_of_a_large_corpus(spark):
+    rng = random.Random(4)
+    # Made up: pairs of rare words, each in two texts, among many frequent words.
+    texts = [" ".join([f"r{i // 2}", f"s{i // 2}", *rng.choices("abcdefgh", k=300)]) for i in range(400)] + ["r7 s7 a new s7 r7"]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    got = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") < 400).collect()}
+    pairs, singles, arcs = Counter(), Counter(), defaultdict(dict)
+    for text in texts[:400]:
+        tokens = [*text.split(), "\n"]
+        singles.update(tokens)
+        pairs.update(zip(["\n", *tokens], tokens))
+    for (first, second), n in pairs.items():
+        if n >= 2:
+            arcs[first][second] = (n - 0.5) / singles[first]
+    total = sum(singles.values())
+    single = lambda w: (singles[w] - 0.5 if w in singles else 0.5 * len(singles)) / total
+    assert "s7" in arcs["r7"] and len(got) == len(texts)
+    for doc_id, text in rows:
+        tokens = [*text.split(), "\n"]
+        want = sum(math.log10(arcs[a].get(b, 0) + (1 - sum(arcs[a].values())) * single(b))
+                   for a, b in zip(["\n", *tokens], tokens))
+        assert got[doc_id].score == pytest.approx(want), doc_id
+
+
 def test_pieces_equal_the_library(odd_docs, no_docs):
     sentencepiece = pytest.importorskip("sentencepiece")
     schema = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
