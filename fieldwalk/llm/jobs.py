@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwalk.llm import language_id, quality_gam, toxicity
+from fieldwalk.llm.hard_negatives import hard_negatives
 from fieldwalk.llm.lm_scoring import score_texts
+from fieldwalk.llm.merkle_manifest import dataset_manifest, folded, leaf_digest, siblings
 from fieldwalk.llm.near_duplicates import link_near_duplicates
 from fieldwalk.llm.packing import SEQUENCE_TOKENS, pack_documents
 from fieldwalk.llm.quality_rules import judge_quality
@@ -15,6 +17,7 @@ from fieldwalk.llm.texts import fold, label_sample, table
 from fieldwalk.llm.token_counts import count_tokens
 from fieldwalk.llm.tokenizers_io import read_bytes, tokenizer_path
 from fieldwalk.llm.vector_search import nearest_vectors
+from fieldwalk.llm.web_archives import PAGE, read_archives, write_archives
 from fieldwalk.session import work_path
 
 
@@ -105,3 +108,38 @@ def document_pieces(spark: SparkSession, base_dir: str, tokenizer_folder: str |
     encoded = encode_texts(table(spark, base_dir, "documents"),
                            read_bytes(tokenizer_path("piece_bpe_32k.model", tokenizer_folder)))
     return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_pieces"), "restored", "ids")
+
+
+MANIFEST_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def manifest_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The manifest of all documents, and what its proofs say when texts of a fifth of them lose their capitals."""
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.translate("text", letters, letters.lower())
+    docs = table(spark, base_dir, "documents").withColumn("claimed", F.when(
+        F.crc32(F.col("doc_id").cast("string")) % 5 == 0,
+        leaf_digest(*[changed if c == "text" else F.col(c) for c in MANIFEST_COLUMNS])))
+    proofs = dataset_manifest(docs, MANIFEST_COLUMNS, "source", "doc_id", ["doc_id", "claimed"])
+    checked = proofs.withColumn("folded_root", folded(F.col("proof"), F.coalesce("claimed", "leaf")))
+    return checked.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256"),
+                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """All pages written to web archives in ``folder`` and read back: how each one is stored."""
+    folder = folder or work_path(spark, "web-archives")
+    write_archives(table(spark, base_dir, "pages"), folder)
+
+    def page(name: str) -> F.Column:
+        return F.substring_index(name, PAGE, -1).try_cast("bigint")
+
+    return read_archives(spark, folder).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"))
+
+
+def mined_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, with a seventh of the labels moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(table(spark, base_dir, "embeddings").withColumn("label", moved), F.col("vec_id") % 50 == 0)
