@@ -43,12 +43,12 @@ def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
 def document_keys(texts, directions: np.ndarray) -> np.ndarray:
     """Curve keys of texts; texts under three bytes share the middle of the space."""
     means = np.zeros((len(texts), DIMENSIONS), np.float32)
+    axes = [np.ascontiguousarray(axis) for axis in directions.T]
     for i, text in enumerate(texts):
-        raw = np.frombuffer((text or "").encode("utf-8", "replace").lower(), np.uint8).astype(np.uint32)
+        raw = np.frombuffer((text or "").encode("utf-8", "replace").lower(), np.uint8).astype(np.uint16)
         if len(raw) > 2:
-            triples = (raw[:-2] * 40503 + raw[1:-1] * 30011 + raw[2:] * 271) & (FEATURES - 1)
-            counts = np.bincount(triples, minlength=FEATURES if len(triples) > FEATURES else 0)
-            seen = np.flatnonzero(counts)
-            means[i] = counts[seen].astype(np.float32) @ directions[seen] / len(triples)
+            # 16-bit numbers wrap at FEATURES.
+            triples = raw[:-2] * np.uint16(40503) + raw[1:-1] * np.uint16(30011) + raw[2:] * np.uint16(271)
+            means[i] = [axis[triples].mean() for axis in axes]
     cells = np.clip((means + 1) * (1 << (BITS - 1)), 0, (1 << BITS) - 1)
     return hilbert_keys(cells)

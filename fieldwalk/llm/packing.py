@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldwalk.llm.hilbert import document_keys, projection
+from fieldwalk.llm.texts import staged
 from fieldwalk.llm.tokenizers_io import byte_level_encoder, read_bytes
 
 SEQUENCE_TOKENS = 2048
@@ -60,8 +61,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_tokens: int =
             yield frame
 
     order = ["curve_key", "spread", "doc_id"]
-    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .withColumn("curve_key", curve_key("text")).withColumn("spread", F.xxhash64("doc_id"))
-            .repartitionByRange(*order).sortWithinPartitions(*order)
+    # Range partitioning reads its input twice; stored keys are computed once.
+    keyed = staged(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+                   .withColumn("curve_key", curve_key("text")).withColumn("spread", F.xxhash64("doc_id")), "curve-keys")
+    return (keyed.repartitionByRange(*order).sortWithinPartitions(*order)
             .select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
             .mapInPandas(pack, PIECE_SCHEMA))

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +19,11 @@ from pyspark.sql import functions as F
 MARK = "▁"
 #: An unknown character costs this much more than the rarest piece.
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_SEGMENTS = 600_000
+#: About 20 MB of a Python worker, twice: what was not used since the memory was last full is forgotten.
+REMEMBERED_SEGMENTS = 100_000
 SEGMENTS_AT_ONCE = 20_000
-TEXTS_AT_ONCE = 500
+#: Bytes of text that are split together.
+BYTES_AT_ONCE = 1 << 20
 _SEGMENT = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 
@@ -69,6 +75,7 @@ class DoubleArrayTrie:
                 self.check[place + b] = state
                 todo.append((place + b, start, end, depth + 1))
         self._grow(max(self.base) + 256)
+        self.base, self.check, self.value = (array("i", a) for a in (self.base, self.check, self.value))
 
     def _grow(self, size: int) -> None:
         if size >= len(self.check):
@@ -98,9 +105,10 @@ class UnigramPieces:
         self.by_word = not any(re.search(f"[^{MARK}]{MARK}", self.pieces[i]) for i in normal)
         self.raw = {i: bytes([b]) for b, i in self.bytes.items()} | {
             i: self.pieces[i].replace(MARK, " ").encode() for i in normal}
-        self.arrays = (*(np.array(a) for a in (self.trie.base, self.trie.check, self.trie.value, self.scores)),
-                       np.array(normal, np.int32))
+        self.arrays = (*(np.frombuffer(a, np.int32) for a in (self.trie.base, self.trie.check, self.trie.value)),
+                       np.array(self.scores), np.array(normal, np.int32))
         self.memory: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def best_split(self, text: str) -> list[int]:
         """Ids of the split with the highest total score; of equal ones, the one with the longer last piece."""
@@ -201,10 +209,12 @@ class UnigramPieces:
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
         if len(self.memory) >= REMEMBERED_SEGMENTS:
-            self.memory.clear()
+            self.older, self.memory = self.memory, {}
         split = _SEGMENT.findall if self.by_word else lambda marked: [marked]
         parts = [split(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        new = list({s for row in parts for s in row if s not in self.memory})
+        unknown = {s for row in parts for s in row if s not in self.memory}
+        self.memory.update((s, self.older[s]) for s in unknown & self.older.keys())
+        new = list(unknown - self.older.keys())
         for i in range(0, len(new), SEGMENTS_AT_ONCE):
             self._split_all(new[i:i + SEGMENTS_AT_ONCE])
         known = self.memory
@@ -243,14 +253,23 @@ def encode_texts(docs: DataFrame, content: bytes) -> DataFrame:
     """
     model = docs.sparkSession.sparkContext.broadcast(content)
 
-    @F.pandas_udf("ids array<int>, restored boolean")
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = unigram_pieces(model.value)
-        ids = [i for k in range(0, len(texts), TEXTS_AT_ONCE)
-               for i in pieces.encode_all(texts[k:k + TEXTS_AT_ONCE].tolist())]
-        return pd.DataFrame({"ids": ids, "restored": [pieces.decode(i.tolist()) == t for i, t in zip(ids, texts)]})
-
-    return docs.select("doc_id", encode(F.coalesce("text", F.lit(""))).alias("e")).select("doc_id", "e.*")
+        for batch in batches:
+            block = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False)) // BYTES_AT_ONCE
+            cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
+            for start, stop in zip(cuts, cuts[1:]):
+                rows = batch.slice(start, stop - start)
+                texts = rows["text"].to_pylist()
+                ids = pieces.encode_all(texts)
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                restored = pa.array([pieces.decode(i.tolist()) == t for i, t in zip(ids, texts)], pa.bool_())
+                values = pa.array(np.concatenate([np.empty(0, np.int32), *ids]))
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.ListArray.from_arrays(ends, values), restored],
+                                                 names=["doc_id", "ids", "restored"])
+
+    return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+            .mapInArrow(encode, "doc_id bigint, ids array<int>, restored boolean"))
 
 
 def decode_pieces(ids: Column, content: bytes) -> Column:
