@@ -58,6 +58,19 @@ def cell_key(lat, lon, level: int) -> Column:
     return cell_lat(lat, level) * F.lit(1 << level) + cell_lon(lon, level)
 
 
+def _spread_bits(number: Column) -> Column:
+    """The lower 32 bits of a number with a zero after each."""
+    for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
+                        (2, 0x3333333333333333), (1, 0x5555555555555555)):
+        number = number.bitwiseOR(F.shiftleft(number, shift)).bitwiseAND(F.lit(mask))
+    return number
+
+
+def z_order(lat, lon, level: int = 26) -> Column:
+    """Place of a point on a curve that fills the grid of ``level``, so that neighbours mostly stay close."""
+    return _spread_bits(cell_lat(lat, level)) * 2 + _spread_bits(cell_lon(lon, level))
+
+
 def cap_cells(lat, lon, radius_m, level: int, earth_radius_m: float = EARTH_RADIUS_M) -> Column:
     """Array of cell keys of ``level`` covering all points within ``radius_m``.
 

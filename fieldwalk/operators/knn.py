@@ -1,12 +1,7 @@
 """Exact k-nearest-neighbour imputation of a numeric column, within a category.
 
-Rows missing the value search donors of their own category in growing
-circles on the grid (as ``nearest`` does): a row is settled once its circle
-holds at least k donors, because then its k nearest donors all lie inside
-the circle.  Rows still open move to a coarser level; the last level covers
-the globe, where rows with fewer than k donors in their category average all
-of them.  Per row only the k best pairs survive (``row_number`` with a
-group limit, which Spark applies before the shuffle as well).
+Donors lie in one page tree per category (``page_tree``), so a row searches as far as it must to find k
+of them: a few streets in a dense district, a whole region for a rare category.
 """
 
 from __future__ import annotations
@@ -14,61 +9,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldwalk.functions import grid
-from fieldwalk.functions.geo import haversine_m, is_missing
-from fieldwalk.operators.nearest import search_levels
-from fieldwalk.session import cut_lineage
-
-# Finest level of the donor search: cells of about 300 m.
-KNN_FINEST_LEVEL = 17
+from fieldwalk.functions.geo import is_missing
+from fieldwalk.operators.nearest import k_nearest
+from fieldwalk.operators.page_tree import build_tree, search
 
 
 def knn_impute(rows: DataFrame, value: str = "floor_area", group: str = "category", k: int = 5,
-               lat: str = "lat_x", lon: str = "lon_x", key: str = "id",
-               finest: int = KNN_FINEST_LEVEL) -> DataFrame:
-    """key, ``<value>_filled`` and ``neighbours`` for every row of ``rows`` (one row per key)."""
-    has_pos = ~is_missing(lat) & ~is_missing(lon)
-    donors = cut_lineage(rows.where(~is_missing(value) & has_pos)
-                         .select(F.col(key).alias("__did"), F.col(group).alias("__g"),
-                                 F.col(lat).alias("__dlat"), F.col(lon).alias("__dlon"),
-                                 F.col(value).alias("__dval")))
-    open_ = cut_lineage(rows.where(is_missing(value) & has_pos).select(key, group, lat, lon))
-    left = open_.count()
-    settled: list[DataFrame] = []
-    levels = search_levels(finest)
-    for i, level in enumerate(levels):
-        if left == 0:
-            break
-        radius = grid.level_radius_m(level)
-        last = i == len(levels) - 1
-        circles = open_.select(key, group, lat, lon,
-                               F.explode(grid.cap_cells(lat, lon, radius, level)).alias("__cell"))
-        keyed = donors.withColumn("__cell", grid.cell_key("__dlat", "__dlon", level))
-        pairs = (circles.join(keyed, (circles["__cell"] == keyed["__cell"])
-                              & circles[group].eqNullSafe(keyed["__g"]))
-                 .where(F.col(key) != F.col("__did"))
-                 .withColumn("__d", haversine_m(lat, lon, "__dlat", "__dlon")))
-        if not last:
-            pairs = pairs.where(F.col("__d") <= F.lit(radius))
-        ranked = pairs.withColumn("__r", F.row_number().over(
-            Window.partitionBy(key).orderBy("__d", "__did"))).where(F.col("__r") <= k)
-        best = ranked.groupBy(key).agg(F.count(F.lit(1)).alias("neighbours"),
-                                       F.avg("__dval").alias(f"{value}_filled"))
-        if not last:
-            best = best.where(F.col("neighbours") >= k)
-        best = cut_lineage(best)
-        settled.append(best)
-        open_ = cut_lineage(open_.join(best.select(key), key, "left_anti"))
-        left = open_.count()
-    base = rows.select(key, F.col(value).cast("double").alias("__own"))
-    filled = None
-    for s in settled:
-        filled = s if filled is None else filled.unionByName(s)
-    if filled is None:
-        return base.select(key, F.col("__own").alias(f"{value}_filled"), F.lit(0).alias("neighbours"))
-    out = base.join(filled, key, "left")
-    return out.select(key,
-                      F.when(~is_missing("__own"), F.col("__own")).otherwise(F.col(f"{value}_filled"))
-                      .alias(f"{value}_filled"),
-                      F.when(~is_missing("__own"), F.lit(0)).otherwise(F.coalesce("neighbours", F.lit(0)))
-                      .cast("int").alias("neighbours"))
+               lat: str = "lat_x", lon: str = "lon_x", key: str = "id") -> DataFrame:
+    """key, ``<value>_filled`` and ``neighbours`` for every row of ``rows`` (one row per key).
+
+    A missing value becomes the mean of the k nearest rows of the same group, null being a group too; with
+    fewer donors than k it is the mean of all, and without any, or without a position, it stays null.
+    """
+    placed = rows.where(~is_missing(lat) & ~is_missing(lon)).select(
+        F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("grp"), F.col(key).alias("id"),
+        F.col(lat).alias("lat"), F.col(lon).alias("lon"), F.col(value).cast("double").alias("value"))
+    # More than k donors at one position are never needed.
+    here = Window.partitionBy("grp", "lat", "lon").orderBy("id")
+    donors = (placed.where(~is_missing("value")).withColumn("turn", F.row_number().over(here))
+              .where(F.col("turn") <= k).drop("turn").withColumn("tag", F.lit(None).cast("string")))
+    asked = placed.where(is_missing("value")).select(
+        F.col("id").alias("q"), F.lit(0.0).alias("q_limit"), F.col("lat").alias("q_lat"), F.col("lon").alias("q_lon"), "grp")
+    found = (search(build_tree(donors), asked, k_nearest(k)).groupBy(F.col("q").alias(key))
+             .agg(F.avg("value").alias("mean"), F.count("*").cast("int").alias("neighbours")))
+    own = F.when(~is_missing(value), F.col(value).cast("double"))
+    return rows.select(key, own.alias("own")).join(found, key, "left").select(
+        key, F.coalesce("own", "mean").alias(f"{value}_filled"), F.coalesce("neighbours", F.lit(0)).alias("neighbours"))

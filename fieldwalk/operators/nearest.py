@@ -1,88 +1,57 @@
-"""Exact nearest-neighbour join on the sphere, with no distance cap.
+"""Exact nearest-neighbour search on the sphere, with no distance cap.
 
-Each query point is searched in growing circles.  In a round at grid level
-``k`` the circle has radius ``r_k`` (about one cell of that level): the
-query is joined on the cell key to the candidates of the cells covering the
-circle, and its best candidate is accepted only if it lies within ``r_k``;
-then no unseen candidate can be closer, so the answer is exact.  Queries
-left over move to a coarser level (four times the radius) and the last
-level covers the whole globe, so every query with at least one candidate
-gets one.  No pair is built twice and none outside the circles is built at
-all; candidates with identical coordinates are reduced to the one that
-would win a tie before the search.
+Candidates lie in a page tree (``page_tree``), whose pages are small where candidates are dense.  A
+query opens the pages that could hold something nearer than what it has seen, until none could.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwalk.functions import grid
 from fieldwalk.functions.geo import haversine_m, is_missing
-from fieldwalk.session import cut_lineage
+from fieldwalk.operators.page_tree import ROW, Choose, build_tree, metres, search
 
-# Finest search level: cells of 360/2**15 degrees, a circle of about 1.2 km.
-FINEST_LEVEL = 15
-# Levels skipped between rounds: each round quadruples the radius.
-LEVEL_STEP = 2
-# Query points beyond which the circle table is shuffled instead of broadcast.
-BROADCAST_QUERIES = 200_000
+#: Pages that a query asks for at once, the nearest first.
+PAGES_AT_ONCE = 6
 
 
-def search_levels(finest: int = FINEST_LEVEL, step: int = LEVEL_STEP) -> list[int]:
-    levels = list(range(finest, 0, -step))
-    if levels[-1] != 1:
-        levels.append(1)
-    return levels
+def k_nearest(k: int) -> Choose:
+    """The k nearest rows by distance, id, latitude and longitude, and the pages that could hold a nearer one."""
+    def choose(query: dict, e: dict) -> tuple[np.ndarray, np.ndarray]:
+        away = metres(query["q_lat"], query["q_lon"], e["lat"], e["lon"])
+        rows = np.flatnonzero(e["level"] == ROW)
+        if len(rows) > k:
+            rows = rows[away[rows] <= np.partition(away[rows], k - 1)[k - 1]]
+        best = rows[np.lexsort((e["lon"][rows], e["lat"][rows], e["id"][rows], away[rows]))][:k]
+        reach = away[best[-1]] if len(best) == k else np.inf
+        # Rounding must not close a page that holds the nearest row.
+        least = (away - e["radius"]) * (1 - 1e-9) - 1e-3
+        pages = np.flatnonzero((e["level"] != ROW) & (least <= reach))
+        return best, pages[np.argsort(least[pages], kind="stable")[:PAGES_AT_ONCE]]
+
+    return choose
 
 
 def nearest(queries: DataFrame, candidates: DataFrame, *, key: str, lat: str, lon: str,
-            cand_id: str, cand_lat: str, cand_lon: str, payload: tuple[str, ...] = (),
-            finest: int = FINEST_LEVEL, step: int = LEVEL_STEP) -> DataFrame:
+            cand_id: str, cand_lat: str, cand_lon: str, payload: str | None = None) -> DataFrame:
     """For every query row with both coordinates, its nearest candidate.
 
-    Ties in distance go to the lower ``cand_id``, then lower latitude and
-    longitude.  Returns ``key``, ``cand_id``, ``cand_lat``, ``cand_lon``, the
-    payload columns and ``distance_m``.  Query rows without coordinates, or
-    with no candidate at all, get no row.  Candidates without both
+    Ties in distance go to the lower ``cand_id``, then lower latitude and longitude.  Returns ``key``,
+    ``cand_id``, ``cand_lat``, ``cand_lon``, the text column ``payload`` if named, and ``distance_m``.  Query
+    rows without coordinates, or with no candidate at all, get no row.  Candidates without id or both
     coordinates are never chosen.
     """
-    cands = (candidates.where(~is_missing(cand_lat) & ~is_missing(cand_lon))
-             .groupBy(cand_lat, cand_lon)
-             .agg(F.min(F.struct(cand_id, *payload)).alias("__c"))
-             .select(F.col("__c." + cand_id).alias(cand_id), cand_lat, cand_lon,
-                     *[F.col("__c." + p).alias(p) for p in payload]))
-    cands = cut_lineage(cands)
-    remaining = cut_lineage(queries.where(~is_missing(lat) & ~is_missing(lon)).select(key, lat, lon))
-    left = remaining.count()
-    found: list[DataFrame] = []
-    levels = search_levels(finest, step)
-    for i, level in enumerate(levels):
-        if left == 0:
-            break
-        radius = grid.level_radius_m(level)
-        circles = remaining.select(key, lat, lon,
-                                   F.explode(grid.cap_cells(lat, lon, radius, level)).alias("__cell"))
-        if left <= BROADCAST_QUERIES:
-            circles = F.broadcast(circles)
-        keyed = cands.withColumn("__cell", grid.cell_key(cand_lat, cand_lon, level))
-        pairs = keyed.join(circles, "__cell").withColumn(
-            "distance_m", haversine_m(lat, lon, cand_lat, cand_lon))
-        best = (pairs.groupBy(key)
-                .agg(F.min(F.struct("distance_m", cand_id, cand_lat, cand_lon, *payload)).alias("__b"))
-                .select(key, "__b.*"))
-        if i < len(levels) - 1:
-            best = best.where(F.col("distance_m") <= F.lit(radius))
-        best = cut_lineage(best)
-        found.append(best)
-        remaining = cut_lineage(remaining.join(best.select(key), key, "left_anti"))
-        left = remaining.count()
-    out_cols = [key, cand_id, cand_lat, cand_lon, *payload, "distance_m"]
-    if not found:
-        return cands.select(F.lit(None).cast(queries.schema[key].dataType).alias(key),
-                            cand_id, cand_lat, cand_lon, *payload,
-                            F.lit(None).cast("double").alias("distance_m")).where(F.lit(False))
-    result = found[0].select(*out_cols)
-    for extra in found[1:]:
-        result = result.unionByName(extra.select(*out_cols))
-    return result
+    tag = F.col(payload) if payload else F.lit(None).cast("string")
+    cands = (candidates.where(F.col(cand_id).isNotNull() & ~is_missing(cand_lat) & ~is_missing(cand_lon))
+             .groupBy(F.col(cand_lat).alias("lat"), F.col(cand_lon).alias("lon"))
+             .agg(F.min(F.struct(F.col(cand_id).alias("id"), tag.alias("tag"))).alias("first"))
+             .select(F.lit("").alias("grp"), "first.id", "lat", "lon", F.lit(0.0).alias("value"), "first.tag"))
+    asked = queries.where(~is_missing(lat) & ~is_missing(lon)).select(
+        F.col(key).alias("q"), F.lit(0.0).alias("q_limit"), F.col(lat).alias("q_lat"), F.col(lon).alias("q_lon"),
+        F.lit("").alias("grp"))
+    found = search(build_tree(cands), asked, k_nearest(1))
+    return found.select(F.col("q").alias(key), F.col("id").alias(cand_id), F.col("lat").alias(cand_lat),
+                        F.col("lon").alias(cand_lon), *([F.col("tag").alias(payload)] if payload else []),
+                        haversine_m("q_lat", "q_lon", "lat", "lon").alias("distance_m"))

@@ -1,37 +1,33 @@
 """Greedy, time-limited walking round trips, planned for all starts at once.
 
-For every start the planner takes the zone of the nearest prospect, pairs
-the start with the prospects of that zone it could serve on a one-stop
-round trip, and then grows all routes together in at most ``max_stops``
-rounds.  A round is a join of the route state (one row per start) with its
-candidate pairs followed by a top-1 per start: the feasible candidate with
-the highest fee per outbound minute.  The result is greedy, not optimal;
-two starts may visit the same prospect because starts are planned
+Every start takes the zone of its nearest prospect.  From there the route goes on, stop by stop, to
+the prospect with the highest fee per minute of walking that still leaves time for the way back.  The
+result is greedy, not optimal; two starts may visit the same prospect because starts are planned
 independently.
 
-Scale notes.  Pairs are limited to the reach radius ``(budget - service) / 2``
-of walking, found with a grid equi-join, and stored once in the checkpoint
-folder hash-partitioned by ``(start_no, salt)``.  A start with more pairs
-than ``pairs_per_task`` has them split over several salt buckets, so even a
-start sitting in the densest district is served by many tasks; the route
-state is copied to each bucket (a handful of rows), the top-1 is taken per
-bucket and then per start.  Pairs are never shuffled again after they are
-built.  The route state is checkpointed every round, which bounds the plan
-and lets a lost executor recover from shared storage.
+Prospects are searched through a page tree (``page_tree``) that knows the highest fee of every page.
+A start opens the pages whose best possible score could beat the stops it has seen, plans its whole
+route with what it knows, and asks for the pages that could change any step, until none could.  So a
+start reads a few hundred prospects however dense its district is, and pairs of starts and prospects
+are never stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from fieldwalk.functions import grid
-from fieldwalk.functions.geo import (haversine_m, is_missing, reach_radius_m,
+from fieldwalk.functions.geo import (SCORE_EPSILON, haversine_m, is_missing, reach_radius_m,
                                      speed_to_metres_per_minute, visit_score, walk_minutes)
 from fieldwalk.operators.nearest import nearest
+from fieldwalk.operators.page_tree import ROW, PageTree, build_tree, metres, search
 from fieldwalk.session import cut_lineage, spread
 
 STOP_TYPE = T.StructType([
@@ -42,9 +38,11 @@ STOP_TYPE = T.StructType([
 ])
 
 # Routable starts up to which the start side (a few rows per start) is
-# broadcast to the tasks holding the prospects or pairs; beyond it both sides
-# are shuffled on the join key.
+# broadcast to the tasks holding the prospects; beyond it both sides are
+# shuffled on the join key.
 BROADCAST_STARTS = 200_000
+# Pages that one step of a route asks for at once, those with the best possible score first.
+PAGES_PER_STEP = 16
 
 ROUTE_COLUMNS = ["route_id", "jurisdiction_id", "stop_order", "poi_id", "lat", "lon",
                  "estimated_fee_value"]
@@ -61,8 +59,6 @@ class RouteParams:
     min_zone_size: int = 8
     # Score floor: a stop must score above it, a route's fee must exceed it.
     floor: float = -1.0
-    # Pairs of one start beyond which they are spread over several tasks.
-    pairs_per_task: int = 100_000
 
     @property
     def metres_per_minute(self) -> float:
@@ -86,7 +82,7 @@ def start_zones(starts: DataFrame, zoned: DataFrame) -> DataFrame:
     cands = zoned.select(F.col("id").alias("poi_id"), F.col("lat_x").alias("poi_lat"),
                          F.col("lon_x").alias("poi_lon"), "jurisdiction")
     return nearest(starts.select("start_no", "lat", "lon"), cands, key="start_no", lat="lat", lon="lon",
-                   cand_id="poi_id", cand_lat="poi_lat", cand_lon="poi_lon", payload=("jurisdiction",))
+                   cand_id="poi_id", cand_lat="poi_lat", cand_lon="poi_lon", payload="jurisdiction")
 
 
 def zone_sizes(zoned: DataFrame) -> DataFrame:
@@ -162,89 +158,86 @@ def best_first_stops(pairs: DataFrame, params: RouteParams) -> DataFrame:
                                       "out_minutes", "return_minutes", "score")])
 
 
-def _salted_pairs(pairs: DataFrame, params: RouteParams) -> tuple[DataFrame, DataFrame]:
-    """Pairs with a salt bucket, stored partitioned by (start_no, salt), and buckets per start."""
-    per_start = pairs.groupBy("start_no").agg(
-        (F.floor((F.count(F.lit(1)) - 1) / F.lit(params.pairs_per_task)) + 1).cast("int").alias("buckets"))
-    salted = (pairs.join(per_start, "start_no")
-              .withColumn("salt", F.pmod(F.xxhash64("poi_id", "lat_x", "lon_x"), F.col("buckets")).cast("int"))
-              .select("start_no", "salt", "poi_id", "lat_x", "lon_x", "fee_value", "return_minutes"))
-    n = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return cut_lineage(salted.repartition(n, "start_no", "salt")), cut_lineage(per_start)
+# --- the walk -----------------------------------------------------------------
 
+def _walk_tree(zoned: DataFrame, params: RouteParams) -> PageTree:
+    """The stops of all zones; of those at one position only the best ``max_stops`` can be visited."""
+    stops = stop_candidates(zoned).groupBy("jurisdiction", "poi_id", "lat_x", "lon_x").agg(
+        F.max("fee_value").alias("fee_value"))
+    here = Window.partitionBy("jurisdiction", "lat_x", "lon_x").orderBy(F.desc("fee_value"), "poi_id")
+    best = stops.withColumn("turn", F.row_number().over(here)).where(F.col("turn") <= params.max_stops)
+    return build_tree(best.select(F.col("jurisdiction").alias("grp"), F.col("poi_id").alias("id"),
+                                  F.col("lat_x").alias("lat"), F.col("lon_x").alias("lon"),
+                                  F.col("fee_value").alias("value"), F.lit(None).cast("string").alias("tag")))
 
-# --- rounds -------------------------------------------------------------------
 
-def _initial_state(routable: DataFrame, buckets: DataFrame) -> DataFrame:
-    return (routable.join(buckets, "start_no", "left")
-            .select("start_no", "jurisdiction",
-                    F.col("lat").alias("start_lat"), F.col("lon").alias("start_lon"),
-                    F.col("lat").alias("cur_lat"), F.col("lon").alias("cur_lon"),
-                    F.lit(0.0).alias("elapsed"), F.lit(0.0).alias("fee"),
-                    F.array().cast(T.ArrayType(T.LongType())).alias("visited"),
-                    F.array().cast(T.ArrayType(STOP_TYPE)).alias("path"),
-                    F.coalesce(F.col("buckets"), F.lit(0)).alias("buckets"),
-                    F.col("buckets").isNotNull().alias("active")))
+def _greedy_walk(params: RouteParams):
+    """The greedy route over the opened entries, and the pages that might improve one of its steps.
 
-
-def _advance(state: DataFrame, pairs: DataFrame, params: RouteParams,
-             broadcast_starts: bool = False) -> DataFrame:
-    """One round: every active route takes its best feasible next stop, or stops."""
-    v = params.metres_per_minute
-    active = (state.where("active")
-              .select("start_no", "cur_lat", "cur_lon", "elapsed", "visited",
-                      F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("salt")))
-    if broadcast_starts:
-        active = F.broadcast(active)
-    out = walk_minutes(haversine_m("cur_lat", "cur_lon", "lat_x", "lon_x"), v)
-    cand = (active.join(pairs, ["start_no", "salt"])
-            .withColumn("out", out)
-            .where(~F.array_contains("visited", F.col("poi_id"))
-                   & ((F.col("elapsed") + F.col("out") + F.lit(params.service_minutes))
-                      + F.col("return_minutes") <= F.lit(params.budget_minutes)))
-            .withColumn("score", visit_score("fee_value", "out"))
-            .where(F.col("score") > F.lit(params.floor)))
-    best = (cand.groupBy("start_no")
-            .agg(F.min(F.struct((-F.col("score")).alias("k"), "poi_id", "lat_x", "lon_x",
-                                "fee_value", "out")).alias("b")))
-    moved = state.join(best, "start_no", "left")
-    took = F.col("active") & F.col("b").isNotNull()
-    stop = F.struct(F.col("b.poi_id").alias("poi_id"), F.col("b.lat_x").alias("lat"),
-                    F.col("b.lon_x").alias("lon"), F.col("b.fee_value").alias("fee"))
-    return moved.select(
-        "start_no", "jurisdiction", "start_lat", "start_lon",
-        F.when(took, F.col("b.lat_x")).otherwise(F.col("cur_lat")).alias("cur_lat"),
-        F.when(took, F.col("b.lon_x")).otherwise(F.col("cur_lon")).alias("cur_lon"),
-        F.when(took, F.col("elapsed") + (F.col("b.out") + F.lit(params.service_minutes)))
-        .otherwise(F.col("elapsed")).alias("elapsed"),
-        F.when(took, F.col("fee") + F.col("b.fee_value")).otherwise(F.col("fee")).alias("fee"),
-        F.when(took, F.concat("visited", F.array(F.col("b.poi_id")))).otherwise(F.col("visited")).alias("visited"),
-        F.when(took, F.concat("path", F.array(stop))).otherwise(F.col("path")).alias("path"),
-        "buckets",
-        took.alias("active"))
-
-
-def grow_routes(routable: DataFrame, pairs: DataFrame, params: RouteParams) -> DataFrame:
-    """Run the rounds; one row per routable start with its path and totals."""
-    salted, buckets = _salted_pairs(pairs.select("start_no", "poi_id", "lat_x", "lon_x", "fee_value",
-                                                 "return_minutes"), params)
-    n = int(routable.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    state = cut_lineage(_initial_state(routable, buckets).repartition(n, "start_no"))
-    small = state.count() <= BROADCAST_STARTS
-    for _ in range(params.max_stops):
-        if state.where("active").limit(1).count() == 0:
-            break
-        state = cut_lineage(_advance(state, salted, params, small).repartition(n, "start_no"))
+    ``q_limit`` is the time budget.  Where pages are wanted the route goes on with the best stop known,
+    so that one round asks for what later steps will need as well.
+    """
+    v, service = params.metres_per_minute, params.service_minutes
+
+    def choose(query: dict, e: dict) -> tuple[np.ndarray, np.ndarray]:
+        is_stop = e["level"] == ROW
+        lat, lon, elapsed = query["q_lat"], query["q_lon"], 0.0
+        back = np.maximum(metres(e["lat"], e["lon"], lat, lon) - e["radius"], 0) / v
+        free, route, wanted = is_stop.copy(), [], np.zeros(len(is_stop), bool)
+        gain = np.where(is_stop, e["value"], np.maximum(e["value"], 0))
+        for _ in range(params.max_stops):
+            out = np.maximum(metres(lat, lon, e["lat"], e["lon"]) - e["radius"], 0) / v
+            # Rounding must not close a page that holds the best stop.
+            in_time = elapsed + out + service + back <= query["q_limit"] + np.where(is_stop, 0, 1e-6)
+            score = gain / (np.where(is_stop, out, out * (1 - 1e-9)) + SCORE_EPSILON)
+            able = free & in_time & (score > params.floor)
+            best = score[able].max() if able.any() else params.floor
+            better = np.flatnonzero(~is_stop & in_time & (score >= best))
+            wanted[better[np.argsort(-score[better], kind="stable")[:PAGES_PER_STEP]]] = True
+            if not able.any():
+                break
+            ties = np.flatnonzero(able & (score == best))
+            at = ties[np.lexsort((e["lon"][ties], e["lat"][ties], e["id"][ties]))[0]]
+            route.append(at)
+            free &= e["id"] != e["id"][at]
+            elapsed += out[at] + service
+            lat, lon = e["lat"][at], e["lon"][at]
+        return np.array(route, int), np.flatnonzero(wanted)
+
+    return choose
+
+
+def grow_routes(routable: DataFrame, tree: PageTree, params: RouteParams,
+                budgets: Sequence[float]) -> DataFrame:
+    """One row per routable start and budget, with its path and totals."""
+    asked = routable.withColumn("budget_minutes", F.explode(F.array(*[F.lit(float(b)) for b in budgets])))
+    stops = search(tree, asked.select(
+        F.col("start_no").alias("q"), F.col("budget_minutes").alias("q_limit"), F.col("lat").alias("q_lat"),
+        F.col("lon").alias("q_lon"), F.col("jurisdiction").alias("grp")), _greedy_walk(params))
+    stop = F.struct("place", F.col("id").alias("poi_id"), "lat", "lon", F.col("value").alias("fee"))
+    paths = stops.groupBy(F.col("q").alias("start_no"), F.col("q_limit").alias("budget_minutes")).agg(
+        F.transform(F.array_sort(F.collect_list(stop)), lambda s: F.struct(
+            s["poi_id"].alias("poi_id"), s["lat"].alias("lat"), s["lon"].alias("lon"), s["fee"].alias("fee")))
+        .alias("path"))
     v = params.metres_per_minute
-    last = F.get(F.col("path"), F.size("path") - 1)
-    back = walk_minutes(haversine_m(last["lat"], last["lon"], F.col("start_lat"), F.col("start_lon")), v)
-    return state.withColumn("total_minutes", F.col("elapsed") + back).withColumn("stops", F.size("path"))
+    walk = F.aggregate("path", F.struct(F.lit(0.0).alias("minutes"), F.col("lat").alias("lat"), F.col("lon").alias("lon")),
+                       lambda so_far, s: F.struct(
+                           (so_far["minutes"] + (walk_minutes(haversine_m(so_far["lat"], so_far["lon"], s["lat"], s["lon"]), v)
+                                                 + F.lit(params.service_minutes))).alias("minutes"),
+                           s["lat"].alias("lat"), s["lon"].alias("lon")))
+    back = walk_minutes(haversine_m(F.col("walk.lat"), F.col("walk.lon"), "lat", "lon"), v)
+    return (asked.join(paths, ["start_no", "budget_minutes"], "left")
+            .withColumn("path", F.coalesce("path", F.array().cast(T.ArrayType(STOP_TYPE))))
+            .withColumn("walk", walk)
+            .select("start_no", "budget_minutes", "jurisdiction", F.col("lat").alias("start_lat"),
+                    F.col("lon").alias("start_lon"), "path", F.size("path").alias("stops"),
+                    F.aggregate("path", F.lit(0.0), lambda total, s: total + s["fee"]).alias("fee"),
+                    F.when(F.size("path") > 0, F.col("walk.minutes") + back).alias("total_minutes")))
 
 
 def kept_routes(grown: DataFrame, params: RouteParams) -> DataFrame:
-    """Routes with a stop, within the budget and a fee above the floor."""
-    return grown.where((F.col("stops") >= 1) & (F.col("total_minutes") <= F.lit(params.budget_minutes))
-                       & (F.col("fee") > F.lit(params.floor)))
+    """Routes with a stop and a fee above the floor; the search keeps to the budget."""
+    return grown.where((F.col("stops") >= 1) & (F.col("fee") > F.lit(params.floor)))
 
 
 def route_stop_rows(kept: DataFrame) -> DataFrame:
@@ -270,8 +263,7 @@ class RoutePlan:
     params: RouteParams
     status: DataFrame      # every start with zone, zone size and gate
     zones_of_starts: DataFrame
-    pairs: DataFrame       # reachable pairs of routable starts
-    grown: DataFrame       # one row per routable start after the rounds
+    grown: DataFrame       # one row per routable start
     kept: DataFrame        # routes that pass the final checks
 
     @property
@@ -279,27 +271,21 @@ class RoutePlan:
         return route_stop_rows(self.kept)
 
 
-def plan(starts: DataFrame, zoned: DataFrame, params: RouteParams = RouteParams(),
-         zones_of_starts: DataFrame | None = None) -> RoutePlan:
-    """Plan the routes of all starts over the zoned prospect rows."""
+def plans(starts: DataFrame, zoned: DataFrame, budgets: Sequence[float],
+          params: RouteParams = RouteParams()) -> list[RoutePlan]:
+    """The routes of all starts under each time budget, searched together."""
     zoned = cut_lineage(spread(zoned.select("id", "lat_x", "lon_x", "fee_value", "jurisdiction")))
-    if zones_of_starts is None:
-        zones_of_starts = start_zones(starts, zoned)
+    zones_of_starts = start_zones(starts, zoned)
     status = cut_lineage(start_status(starts, zones_of_starts, zone_sizes(zoned), params))
     routable = status.where(F.col("gate") == "ok").select("start_no", "lat", "lon", "jurisdiction")
-    small = routable.count() <= BROADCAST_STARTS
-    pairs = cut_lineage(reachable_pairs(routable, zoned, params, small))
-    grown = grow_routes(routable, pairs, params)
-    return RoutePlan(params, status, zones_of_starts, pairs, grown, kept_routes(grown, params))
+    grown = cut_lineage(grow_routes(routable, _walk_tree(zoned, params), params, budgets))
+    out = []
+    for budget in budgets:
+        routes = grown.where(F.col("budget_minutes") == float(budget))
+        out.append(RoutePlan(params.with_budget(budget), status, zones_of_starts, routes, kept_routes(routes, params)))
+    return out
 
 
-def restrict(plan_: RoutePlan, params: RouteParams) -> RoutePlan:
-    """Re-plan with a smaller or equal budget, reusing the zones and pairs already found."""
-    v = params.metres_per_minute
-    pairs = plan_.pairs.where(F.col("out_minutes") + F.lit(params.service_minutes) + F.col("return_minutes")
-                              <= F.lit(params.budget_minutes))
-    if v != plan_.params.metres_per_minute:
-        raise ValueError("only the budget may change between plans")
-    routable = plan_.status.where(F.col("gate") == "ok").select("start_no", "lat", "lon", "jurisdiction")
-    grown = grow_routes(routable, pairs, params)
-    return RoutePlan(params, plan_.status, plan_.zones_of_starts, pairs, grown, kept_routes(grown, params))
+def plan(starts: DataFrame, zoned: DataFrame, params: RouteParams = RouteParams()) -> RoutePlan:
+    """Plan the routes of all starts over the zoned prospect rows."""
+    return plans(starts, zoned, [params.budget_minutes], params)[0]

@@ -170,15 +170,11 @@ def route_budget_sweep(spark: SparkSession, base_dir: str,
                        budgets: Sequence[float] = (60, 120, 180)) -> DataFrame:
     """Route totals per start under several time budgets.
 
-    Zones and pairs are found once for the largest budget; smaller budgets
-    only filter the pairs and rerun the rounds.
+    Zones are found once, and the routes of all budgets are searched together.
     """
-    params = RouteParams(budget_minutes=float(max(budgets)))
-    widest = _plan(spark, base_dir, params)
+    starts, zoned = tables.start_points(spark, base_dir), zoned_prospects(spark, base_dir)
     frames = []
-    for budget in sorted(budgets):
-        plan = widest if float(budget) == params.budget_minutes else \
-            routing.restrict(widest, params.with_budget(budget))
+    for budget, plan in zip(sorted(budgets), routing.plans(starts, zoned, sorted(budgets))):
         summary = route_reports.route_summary(plan.stops, plan.params)
         frames.append(summary.select(F.lit(int(budget)).alias("budget_minutes"), "start_no", "route_id",
                                      "jurisdiction_id", "stops", "total_minutes",

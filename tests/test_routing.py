@@ -1,12 +1,14 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fieldwalk.functions.geo import haversine_m
-from fieldwalk.operators import route_reports, routing
+from fieldwalk.operators import page_tree, route_reports, routing
 from fieldwalk.operators.nearest import nearest
+from fieldwalk.operators.page_tree import metres
 from fieldwalk.operators.routing import RouteParams
 from fieldwalk.plans import routing_jobs, routing_sql, zoning_jobs
 from helpers import assert_matches_sql
@@ -182,12 +184,60 @@ def test_no_routes_gives_header_only_file(spark, tmp_path):
     assert text.strip() == ",".join(routing.ROUTE_COLUMNS)
 
 
-def test_hot_start_pairs_are_spread_over_buckets(spark):
-    pois = [(i, 0.0, 0.00001 * i, float(i % 7)) for i in range(1, 400)]
-    small_buckets = RouteParams(pairs_per_task=50)
-    a = _plan(spark, pois, params=small_buckets).stops.collect()
-    b = _plan(spark, pois).stops.collect()
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+def _greedy(start, pois, budget=180.0):
+    """The greedy walk by comparing every prospect at every step."""
+    def minutes(a, b):
+        return float(metres(a[0], a[1], b[0], b[1])) / (5000 / 60)
+
+    at, elapsed, visited = start, 0.0, []
+    for _ in range(8):
+        able = []
+        for i, lat, lon, fee in pois:
+            out = minutes(at, (lat, lon))
+            if i not in visited and elapsed + out + 5 + minutes((lat, lon), start) <= budget:
+                able.append((-fee / (out + 1e-6), i, lat, lon, out))
+        if not able or min(able)[0] >= 1:
+            break
+        _, i, *at, out = min(able)
+        visited.append(i)
+        elapsed += out + 5
+    return visited
+
+
+def test_dense_districts_and_shared_positions(spark, monkeypatch):
+    """Many small pages: far high fees, a crowd around the start, and a third of all rows at one position."""
+    monkeypatch.setattr(page_tree, "PAGE_BITS", 2)
+    monkeypatch.setattr(page_tree, "FAN_BITS", 2)
+    rnd = random.Random(8)
+    pois = [(i, rnd.gauss(0, 0.01), rnd.gauss(0, 0.01), rnd.choice([0.0, -0.5, 5.0, rnd.lognormvariate(3, 2)]))
+            for i in range(600)]
+    pois += [(1000 + i, 0.003, 0.004, float(i % 50)) for i in range(300)] + [(5, 0.001, 0.0, 70.0), (2000, 0.06, 0.0, 90_000.0)]
+    starts = [(1, 0.0, 0.0), (2, 0.003, 0.004), (3, 0.02, -0.03), (4, 0.055, 0.01)]
+    stops = _plan(spark, pois, starts, pad=False).stops.orderBy("route_id", "stop_order").collect()
+    for no, lat, lon in starts:
+        got = [r.poi_id for r in stops if r.route_id == f"R_Z_{no}"][1:-1]
+        assert got == _greedy((lat, lon), pois)
+
+
+def test_a_start_reads_few_of_many_prospects():
+    """Ten times the prospects around a start leave the number it must look at nearly the same."""
+    def seen(n):
+        rng = np.random.default_rng(1)
+        lat, lon, fee = rng.normal(0, 0.02, n), rng.normal(0, 0.02, n), rng.lognormal(3, 1, n)
+        order = np.lexsort((lon, np.floor(lat * 40 * math.sqrt(n / 1000)))).reshape(-1, 50)
+        pages = [(lat[p].mean(), lon[p].mean(), metres(lat[p].mean(), lon[p].mean(), lat[p], lon[p]).max(), fee[p].max())
+                 for p in order]
+        walk, opened = routing._greedy_walk(RouteParams()), []
+        while True:
+            rows = [(0, -i - 1, *page) for i, page in enumerate(pages) if i not in opened]
+            rows += [(page_tree.ROW, j, lat[j], lon[j], 0.0, fee[j]) for i in opened for j in order[i]]
+            entries = dict(zip(("level", "id", "lat", "lon", "radius", "value"), map(np.array, zip(*rows))))
+            _, wanted = walk({"q_lat": 0.0, "q_lon": 0.0, "q_limit": 180.0}, entries)
+            if not len(wanted):
+                return 50 * len(opened)
+            opened += [-int(entries["id"][w]) - 1 for w in wanted]
+
+    assert seen(50_000) < 3 * seen(5_000) and seen(50_000) < 10_000
 
 
 def test_routes_by_plan_day_match_sql(spark, small):
