@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,17 +60,27 @@ def cell_key(lat, lon, level: int) -> Column:
     return cell_lat(lat, level) * F.lit(1 << level) + cell_lon(lon, level)
 
 
-def _spread_bits(number: Column) -> Column:
-    """The lower 32 bits of a number with a zero after each."""
-    for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
-                        (2, 0x3333333333333333), (1, 0x5555555555555555)):
-        number = number.bitwiseOR(F.shiftleft(number, shift)).bitwiseAND(F.lit(mask))
-    return number
+def hilbert_numbers(x: np.ndarray, y: np.ndarray, level: int) -> np.ndarray:
+    """Places of cells along the Hilbert curve through a square of ``2**level`` cells a side."""
+    x, y, place = x.astype(np.int64), y.astype(np.int64), np.zeros(len(x), np.int64)
+    for bit in range(level - 1, -1, -1):
+        right, up = (x >> bit) & 1, (y >> bit) & 1
+        place = (place << 2) | ((3 * right) ^ up)
+        turned, size = up == 0, 1 << bit
+        x, y = x & (size - 1), y & (size - 1)
+        mirrored = turned & (right == 1)
+        x, y = np.where(mirrored, size - 1 - x, x), np.where(mirrored, size - 1 - y, y)
+        x, y = np.where(turned, y, x), np.where(turned, x, y)
+    return place
 
 
-def z_order(lat, lon, level: int = 26) -> Column:
-    """Place of a point on a curve that fills the grid of ``level``, so that neighbours mostly stay close."""
-    return _spread_bits(cell_lat(lat, level)) * 2 + _spread_bits(cell_lon(lon, level))
+def curve_place(lat, lon, level: int = 26) -> Column:
+    """Place of a point on a curve without jumps: a run of neighbours on it lies together on the ground."""
+    @F.pandas_udf("bigint")
+    def number(row: pd.Series, column: pd.Series) -> pd.Series:
+        return pd.Series(hilbert_numbers(column.to_numpy(), row.to_numpy(), level))
+
+    return number(cell_lat(lat, level), cell_lon(lon, level))
 
 
 def cap_cells(lat, lon, radius_m, level: int, earth_radius_m: float = EARTH_RADIUS_M) -> Column:

@@ -14,12 +14,12 @@ from fieldwalk.functions.geo import haversine_m, is_missing
 from fieldwalk.operators.page_tree import ROW, Choose, build_tree, metres, search
 
 #: Pages that a query asks for at once, the nearest first.
-PAGES_AT_ONCE = 6
+PAGES_AT_ONCE = 3
 
 
 def k_nearest(k: int) -> Choose:
     """The k nearest rows by distance, id, latitude and longitude, and the pages that could hold a nearer one."""
-    def choose(query: dict, e: dict) -> tuple[np.ndarray, np.ndarray]:
+    def choose(query: dict, e: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         away = metres(query["q_lat"], query["q_lon"], e["lat"], e["lon"])
         rows = np.flatnonzero(e["level"] == ROW)
         if len(rows) > k:
@@ -29,7 +29,8 @@ def k_nearest(k: int) -> Choose:
         # Rounding must not close a page that holds the nearest row.
         least = (away - e["radius"]) * (1 - 1e-9) - 1e-3
         pages = np.flatnonzero((e["level"] != ROW) & (least <= reach))
-        return best, pages[np.argsort(least[pages], kind="stable")[:PAGES_AT_ONCE]]
+        nearest_first = np.lexsort((away[pages], np.maximum(least[pages], 0)))
+        return best, pages[nearest_first[:PAGES_AT_ONCE]], np.concatenate([best, pages])
 
     return choose
 

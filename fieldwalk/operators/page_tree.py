@@ -1,6 +1,6 @@
 """Best-first search over a tree of pages that follows the density of the data.
 
-Rows are range-sorted along a space-filling curve and cut into pages of 64; sixty-four pages make a
+Rows are range-sorted along a Hilbert curve and cut into pages of 64; sixty-four pages make a
 page of the next level, and so on up to one root per group.  A parent knows for each child a centre,
 a radius and the highest value in it, so a search can tell how good anything inside could be at best.
 A dense district simply has more, smaller pages: nothing depends on a fixed cell size.
@@ -38,8 +38,9 @@ _QUERY = ["q", "q_limit", "q_lat", "q_lon", "grp"]
 _STATE = ("q bigint, q_limit double, q_lat double, q_lon double, grp string, level int, node bigint, id bigint, "
           "lat double, lon double, radius double, value double, tag string, kind int, place int")
 
-#: Query and opened entries, as arrays, to (rows chosen so far in order, entries whose pages are wanted).
-Choose = Callable[[dict, dict], tuple[np.ndarray, np.ndarray]]
+#: From a query and the entries it has opened, as arrays: the rows chosen so far in order, the entries whose
+#: pages are wanted, and all entries that may still matter.
+Choose = Callable[[dict, dict], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def metres(lat1, lon1, lat2, lon2) -> np.ndarray:
@@ -73,8 +74,8 @@ def build_tree(rows: DataFrame) -> PageTree:
     Thin out rows that share a position first: a page cannot be narrower than one point.
     """
     order = ["grp", "curve", "id"]
-    placed = cut_lineage(rows.withColumn("curve", grid.z_order("lat", "lon")).repartitionByRange(*order)
-                         .sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id()).drop("curve"))
+    placed = cut_lineage(cut_lineage(rows.withColumn("curve", grid.curve_place("lat", "lon")))
+                         .repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id()).drop("curve"))
     # Partition number and place in it, without the unused bits between them.
     part, place = F.shiftright("at", 33), F.col("at").bitwiseAND((1 << 33) - 1)
     ends = placed.agg(F.max(part).alias("part"), F.max(place).alias("place")).first()
@@ -116,16 +117,16 @@ def _round(choose: Choose) -> Callable:
             rows, kinds, places = [], [], []
             for start, stop in zip(cuts, cuts[1:]):
                 entries = {c: v[start:stop] for c, v in columns.items()}
-                chosen, wanted = choose({c: columns[c][start] for c in _QUERY[:4]}, entries)
+                chosen, wanted, kept = choose({c: columns[c][start] for c in _QUERY[:4]}, entries)
                 if len(wanted):
-                    kind = np.full(stop - start, _OPENED)
-                    kind[wanted] = _WANTED
-                    rows.append(np.arange(start, stop))
+                    kept = np.setdiff1d(kept, wanted)
+                    rows += [start + kept, start + wanted]
+                    kinds += [np.full(len(kept), _OPENED), np.full(len(wanted), _WANTED)]
+                    places.append(np.zeros(len(kept) + len(wanted), int))
                 else:
-                    kind = np.full(len(chosen), _CHOSEN)
-                    rows.append(start + np.asarray(chosen, int))
-                kinds.append(kind)
-                places.append(np.arange(len(kind)))
+                    rows.append(start + chosen)
+                    kinds.append(np.full(len(chosen), _CHOSEN))
+                    places.append(np.arange(len(chosen)))
             yield frame.iloc[np.concatenate(rows)].assign(kind=np.concatenate(kinds), place=np.concatenate(places))
     return step
 

@@ -179,7 +179,7 @@ def _greedy_walk(params: RouteParams):
     """
     v, service = params.metres_per_minute, params.service_minutes
 
-    def choose(query: dict, e: dict) -> tuple[np.ndarray, np.ndarray]:
+    def choose(query: dict, e: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         is_stop = e["level"] == ROW
         lat, lon, elapsed = query["q_lat"], query["q_lon"], 0.0
         back = np.maximum(metres(e["lat"], e["lon"], lat, lon) - e["radius"], 0) / v
@@ -202,7 +202,8 @@ def _greedy_walk(params: RouteParams):
             free &= e["id"] != e["id"][at]
             elapsed += out[at] + service
             lat, lon = e["lat"][at], e["lon"][at]
-        return np.array(route, int), np.flatnonzero(wanted)
+        in_reach = 2 * back + service <= query["q_limit"] + 1e-6
+        return np.array(route, int), np.flatnonzero(wanted), np.flatnonzero(in_reach)
 
     return choose
 

@@ -232,7 +232,7 @@ def test_a_start_reads_few_of_many_prospects():
             rows = [(0, -i - 1, *page) for i, page in enumerate(pages) if i not in opened]
             rows += [(page_tree.ROW, j, lat[j], lon[j], 0.0, fee[j]) for i in opened for j in order[i]]
             entries = dict(zip(("level", "id", "lat", "lon", "radius", "value"), map(np.array, zip(*rows))))
-            _, wanted = walk({"q_lat": 0.0, "q_lon": 0.0, "q_limit": 180.0}, entries)
+            _, wanted, _ = walk({"q_lat": 0.0, "q_lon": 0.0, "q_limit": 180.0}, entries)
             if not len(wanted):
                 return 50 * len(opened)
             opened += [-int(entries["id"][w]) - 1 for w in wanted]
