@@ -10,11 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from fieldwalk.operators import zoning
 from fieldwalk.operators.zoning import UNKNOWN
 from fieldwalk.plans.zoning_jobs import zone_prospects
 from fieldwalk.session import work_path
-from fieldwalk.sources import csv_files, parquet_scan, start_files, workbooks
+from fieldwalk.sources import csv_files, parquet_scan, start_files, tables, workbooks, zoned_store
 
 
 def export_zone_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -49,6 +51,27 @@ def merge_zone_csvs(spark: SparkSession, base_dir: str, out_path: str | None = N
     return csv_files.merge_csv_folders(spark, paths, out_path, overwrite)
 
 
+def zone_delivery_files(spark: SparkSession, prospect_folder: str, workbook_folder: str, zone_file: str,
+                        extra: T.StructType = T.StructType(), out_path: str | None = None,
+                        report_path: str | None = None) -> DataFrame:
+    """Zone a delivery straight from its files and store it by zone; returns the stored rows.
+
+    Prospects come as CSV files, past accounts as workbooks and zones as a CSV file in order of priority.
+    Columns are found by name; those that ``extra`` declares are kept with their type, others are left
+    out.  Lines and workbooks that cannot be read are listed, with the reason, below ``report_path``.
+    """
+    out_path, report_path = out_path or work_path(spark, "zoned"), report_path or work_path(spark, "set-aside")
+    delivered = T.StructType([*tables.PROSPECTS.fields, *extra.fields])
+    load = csv_files.load_csv(spark, prospect_folder, delivered)
+    known = workbooks.history_ids_from_workbooks(spark, workbook_folder)
+    csv_files.write_csv(load.quarantine, f"{report_path}/lines")
+    csv_files.write_csv(known.problems, f"{report_path}/workbooks")
+    kept = zoning.exclude_known(load.rows, known.ids)
+    zoned_store.write_zoned(zoning.assign_zone(kept, start_files.read_zone_file(spark, zone_file)), out_path)
+    stored = T.StructType([*delivered.fields, T.StructField("jurisdiction", T.StringType())])
+    return zoned_store.read_zoned(spark, out_path, stored)
+
+
 def load_prospects_csv(spark: SparkSession, folder: str) -> csv_files.CsvLoad:
     """Delivered prospect CSV files: typed rows, quarantined lines and counts per file."""
     return csv_files.load_csv(spark, folder)

@@ -8,12 +8,14 @@ session and the folder of tables.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwalk.functions.geo import is_missing
-from fieldwalk.operators import knn, metrics, models, prep
-from fieldwalk.session import cut_lineage
+from fieldwalk.operators import knn, metrics, models, prep, zoning
+from fieldwalk.operators.signing_model import fit_signing_model, signing_score
+from fieldwalk.session import cut_lineage, work_path
 from fieldwalk.sources import tables
 
 SEED = 42
@@ -220,6 +222,26 @@ def regress_fee_boosted(spark: SparkSession, base_dir: str) -> DataFrame:
     return regress_fee(spark, base_dir, "boosted")
 
 
+def train_signing_model(spark: SparkSession, base_dir: str, model_path: str) -> None:
+    """Learn a model of signing from the training ids and store it with its preparation."""
+    fit_signing_model(_train(split_rows(spark, base_dir))).save(model_path)
+
+
+def score_unasked_prospects(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Probability of signing of every prospect never asked, with its zone, and of the test ids for comparison.
+
+    Scores with the model stored at ``model_path``; without one a model is trained and stored first.
+    """
+    if model_path is None:
+        model_path = work_path(spark, "signing-model")
+        train_signing_model(spark, base_dir, model_path)
+    test = split(spark, base_dir).where(F.col("split") == "test").drop("split").withColumn("role", F.lit("test"))
+    unasked = zoning.exclude_known(latest(spark, base_dir).where(F.col("signed").isNull()),
+                                   tables.account_history(spark, base_dir)).withColumn("role", F.lit("new"))
+    zoned = zoning.assign_zone(test.unionByName(unasked), tables.zones(spark, base_dir))
+    return signing_score(PipelineModel.load(model_path), zoned).select("id", "role", "jurisdiction", "score")
+
+
 def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five classifiers on one split: test auc, accuracy, precision, recall, f1 and rank."""
     train, test = _features_split(spark, base_dir)

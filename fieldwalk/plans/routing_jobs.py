@@ -12,13 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwalk.functions.geo import is_missing
 from fieldwalk.operators import route_reports, routing, zoning
 from fieldwalk.operators.routing import RouteParams
 from fieldwalk.plans.zoning_jobs import zoned_prospects
 from fieldwalk.session import cut_lineage, work_path
 from fieldwalk.sources import tables
 from fieldwalk.sources.parquet_scan import scan_zoned_folder
-from fieldwalk.sources.route_files import read_route_stops, write_route_stops
+from fieldwalk.sources.route_files import read_route_stops, write_route_file, write_route_stops
 from fieldwalk.sources.start_files import read_start_files
 
 
@@ -95,6 +96,42 @@ def plan_routes_from_files(spark: SparkSession, zoned_path: str, start_path: str
     return _write_plan(spark, read_start_files(spark, start_path), scan.rows, output_path, params)
 
 
+def route_stops_csv(spark: SparkSession, base_dir: str, file: str | None = None) -> DataFrame:
+    """The stops of all routes as one CSV file for the field team; returns them as read back from it."""
+    file = file or f"{work_path(spark, 'route-file')}/stops.csv"
+    write_route_file(_plan(spark, base_dir).kept, file)
+    return read_route_stops(spark, file)
+
+
+#: Candidate starts lie in the middle of cells of a fiftieth of a degree.
+CELLS_PER_DEGREE = 50
+
+
+def propose_new_starts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The extra start per zone whose walk would collect the most fee from prospects no planned route visits.
+
+    Every cell that holds such a prospect is a candidate, so their number follows the area served and
+    not the number of prospects; all walks are planned in one search.
+    """
+    zoned = cut_lineage(zoned_prospects(spark, base_dir))
+    planned = routing.plan(tables.start_points(spark, base_dir), zoned)
+    visited = route_reports.visits(planned.stops).select(F.col("poi_id").alias("id")).distinct()
+    free = cut_lineage(zoned.join(visited, "id", "left_anti"))
+    row, column = (F.floor(F.col(c) * CELLS_PER_DEGREE) for c in ("lat_x", "lon_x"))
+    cells = (free.where(~is_missing("lat_x") & ~is_missing("lon_x"))
+             .select(row.alias("row"), column.alias("column")).distinct())
+    # Cells from -180 to 180 degrees on both axes, numbered from 0.
+    half, width = 180 * CELLS_PER_DEGREE, 360 * CELLS_PER_DEGREE + 1
+    candidates = cut_lineage(cells.select(((F.col("row") + half) * width + F.col("column") + half).alias("start_no"),
+                                          ((F.col("row") + 0.5) / CELLS_PER_DEGREE).alias("lat"),
+                                          ((F.col("column") + 0.5) / CELLS_PER_DEGREE).alias("lon")))
+    walks = route_reports.route_summary(routing.plan(candidates, free).stops)
+    best = F.struct((-F.round(F.col("total_fee") * 100)).alias("cents"), "total_minutes", "lat", "lon", "stops", "total_fee")
+    return (walks.join(candidates, "start_no").groupBy(F.col("jurisdiction_id").alias("jurisdiction"))
+            .agg(F.min(best).alias("best"))
+            .select("jurisdiction", "best.lat", "best.lon", "best.stops", "best.total_minutes", "best.total_fee"))
+
+
 def routes_by_plan_day(spark: SparkSession, base_dir: str, days: Sequence[str] | None = None) -> DataFrame:
     """The routes of each field day, all days by default, planned in one run.
 

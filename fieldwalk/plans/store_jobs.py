@@ -9,7 +9,8 @@ is stored under its new zone and no longer under the old one.
 Every merge writes a new version of the dataset (partitioned by zone) and
 then commits it (``sources.versioned``) with the time of its last delivery.
 A later run, after a stop or after new deliveries, takes up the rows received
-after that time.
+from that time on: more may have come at that very time, and merging a row twice
+changes nothing.
 """
 
 from __future__ import annotations
@@ -40,6 +41,14 @@ def cut_times(rows: DataFrame) -> list[int]:
     return sorted(set(micros or []))
 
 
+def _outdated(current: DataFrame, latest: DataFrame, history: DataFrame) -> bool:
+    """Whether stored ids have become accounts, or rows that came at the last committed time are not merged yet."""
+    stored = current.select("id", F.col("updated_at").alias("stored_at"))
+    unmerged = zoning.exclude_known(latest, history).join(stored, "id", "left").where(
+        F.col("stored_at").isNull() | (F.col("updated_at") > F.col("stored_at")))
+    return not (unmerged.isEmpty() and current.join(history, "id", "left_semi").isEmpty())
+
+
 def upsert_deliveries(spark: SparkSession, rows: DataFrame, history: DataFrame, zones: DataFrame, store: str,
                       cuts: Sequence[int]) -> DataFrame:
     """Merge all rows received since the store's last commit, in batches cut at ``cuts`` (microseconds).
@@ -55,10 +64,10 @@ def upsert_deliveries(spark: SparkSession, rows: DataFrame, history: DataFrame,
     newest = rows.agg(F.max(received)).first()[0]
     ends = [] if newest is None else [*(c for c in sorted(cuts) if c < newest), newest]
     ends = [end for end in ends if done is None or end > done]
-    if not ends and current is not None and not current.join(history, "id", "left_semi").isEmpty():
-        ends = [done]  # nothing new, but stored ids have become accounts
+    if not ends and current is not None and _outdated(current, rows.where(received == done), history):
+        ends = [done]
     for end in ends:
-        batch = rows.where((received <= end) & (received > (done if done is not None else -(1 << 62))))
+        batch = rows.where((received <= end) & (received >= (done if done is not None else -(1 << 62))))
         merged = merge_batch(current, zoning.assign_zone(batch, zones, box_grid=box_grid))
         step = 0 if last is None else last[0] + 1
         folder = log.new_folder(step)

@@ -1,4 +1,6 @@
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from fieldwalk.operators import metrics, models
@@ -43,6 +45,43 @@ def test_cross_validation_scores_every_fold(spark, medium):
     assert len(held_out) == 5 and all(r.r2 >= 0.05 for r in held_out)
 
 
+def test_stored_model_scores_like_the_prepared_table(spark, medium, tmp_path):
+    """The saved preparation gives the features of the prepared table, and scores depend on nothing else."""
+    path = str(tmp_path / "model")
+    modelling_jobs.train_signing_model(spark, medium, path)
+    scores = modelling_jobs.score_unasked_prospects(spark, medium, path).cache()
+    rows = modelling_jobs.latest(spark, medium).join(scores, "id")
+    assert scores.where("role = 'new'").count() > 100 and scores.where("score is null or score < 0 or score > 1").isEmpty()
+    assert rows.where("(role = 'new') != (signed is null)").isEmpty()
+    test = rows.where("role = 'test'")
+    assert metrics.auc(test.select("signed", "score"), "signed", "score") >= 0.70
+    model = PipelineModel.load(path)
+    table, _ = modelling_jobs.prepared(spark, medium)
+    both = model.transform(modelling_jobs.latest(spark, medium)).select("id", vector_to_array("fv").alias("stored")).join(table, "id")
+    assert both.count() == table.count()
+    assert both.where(F.exists(F.zip_with("stored", "features", lambda a, b: F.abs(a - b) > 1e-9), lambda x: x)).isEmpty()
+
+
+def test_cross_validated_classifier_generalises(features, spark, medium, monkeypatch):
+    monkeypatch.setattr(modelling_jobs, "prepared", lambda *_: features)
+    scores = modelling_jobs.cross_validate_classifier(spark, medium).collect()
+    train = features[0].where("split = 'train'").withColumn("fold", models.fold_of())
+    majority = {r.fold: max(r.share, 1 - r.share) for r in train.groupBy("fold").agg(F.avg("signed").alias("share")).collect()}
+    held_out = [r for r in scores if r.part == "validation"]
+    assert len(held_out) == 5 and all(r.accuracy >= majority[r.fold] - 0.01 for r in held_out)
+    f1 = {part: sum(r.f1 or 0 for r in scores if r.part == part) / 5 for part in ("train", "validation")}
+    assert abs(f1["train"] - f1["validation"]) <= 0.1
+
+
+def test_tuned_classifier_and_comparison_meet_their_bars(features, spark, medium, monkeypatch):
+    monkeypatch.setattr(modelling_jobs, "prepared", lambda *_: features)
+    grid = modelling_jobs.tune_classifier_grid(spark, medium).collect()
+    assert len(grid) == 12 and sorted(r.rank for r in grid) == list(range(1, 13))
+    assert min(grid, key=lambda r: r.rank).mean_auc >= 0.70 and grid[0].best_test_auc >= 0.68
+    compared = modelling_jobs.compare_models(spark, medium).collect()
+    assert {r.model for r in compared} == set(models.CLASSIFIERS) and all(r.auc >= 0.70 for r in compared)
+
+
 def test_feature_importances_sum_to_one(spark, small):
     imp = modelling_jobs.feature_importance(spark, small).collect()
     assert abs(sum(r.importance for r in imp) - 1.0) < 1e-6

@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from fieldwalk.operators.nearest import nearest
 from fieldwalk.operators.page_tree import metres
 from fieldwalk.operators.routing import RouteParams
 from fieldwalk.plans import routing_jobs, routing_sql, zoning_jobs
+from fieldwalk.sources.route_files import read_route_stops, write_route_file
 from helpers import assert_matches_sql
 
 ZONED = "id long, lat_x double, lon_x double, fee_value double, jurisdiction string"
@@ -184,12 +186,12 @@ def test_no_routes_gives_header_only_file(spark, tmp_path):
     assert text.strip() == ",".join(routing.ROUTE_COLUMNS)
 
 
-def _greedy(start, pois, budget=180.0):
+def _greedy(start, pois, budget=180.0, places=False):
     """The greedy walk by comparing every prospect at every step."""
     def minutes(a, b):
         return float(metres(a[0], a[1], b[0], b[1])) / (5000 / 60)
 
-    at, elapsed, visited = start, 0.0, []
+    at, elapsed, visited, route = start, 0.0, [], []
     for _ in range(8):
         able = []
         for i, lat, lon, fee in pois:
@@ -200,8 +202,9 @@ def _greedy(start, pois, budget=180.0):
             break
         _, i, *at, out = min(able)
         visited.append(i)
+        route.append((i, *at))
         elapsed += out + 5
-    return visited
+    return route if places else visited
 
 
 def test_dense_districts_and_shared_positions(spark, monkeypatch):
@@ -240,6 +243,52 @@ def test_a_start_reads_few_of_many_prospects():
     assert seen(50_000) < 3 * seen(5_000) and seen(50_000) < 10_000
 
 
+def test_route_file_is_one_file_in_start_order(spark, small, tmp_path):
+    target = tmp_path / "stops.csv"
+    target.write_text("an older file")
+    stops = routing_jobs.route_stops_csv(spark, small, str(target))
+    assert_matches_sql(stops, small, routing_sql.PLAN_ROUTES_SQL)
+    lines = [line.split(",") for line in target.read_text().splitlines()]
+    assert lines[0] == routing.ROUTE_COLUMNS
+    places = [(int(line[0].rsplit("_", 1)[1]), int(line[2])) for line in lines[1:]]
+    assert places == sorted(places)
+    # Start 2 comes before start 10, and nothing else is left in the folder.
+    zoned = spark.createDataFrame([(i, 0.0, 0.001 * i, 5.0, "Z, 'é' ") for i in range(1, 12)], ZONED)
+    plan = routing.plan(spark.createDataFrame([(10, 0.0, 0.0), (2, 0.0, 0.0)], STARTS), zoned)
+    write_route_file(plan.kept, str(target))
+    back = read_route_stops(spark, str(target)).collect()
+    assert [r.route_id for r in back if r.stop_order == 1] == ["R_Z, 'é' _2", "R_Z, 'é' _10"]
+    assert {p.name for p in tmp_path.iterdir()} <= {"stops.csv", ".stops.csv.crc"}
+    write_route_file(plan.kept.limit(0), str(target))
+    assert target.read_text().strip() == ",".join(routing.ROUTE_COLUMNS)
+
+
+def test_new_starts_are_the_best_of_all_candidates(spark, small):
+    """Every cell's walk planned by comparing all free prospects at every step."""
+    visited = {r.poi_id for r in route_reports.visits(routing_jobs.route_stops(spark, small)).collect()}
+    free = [r for r in zoning_jobs.zoned_prospects(spark, small).collect() if r.id not in visited]
+    missing = lambda x: x is None or math.isnan(x)
+    placed = [r for r in free if not missing(r.lat_x) and not missing(r.lon_x)]
+    lat, lon = np.array([r.lat_x for r in placed]), np.array([r.lon_x for r in placed])
+    sizes = Counter(r.jurisdiction for r in free)
+    best = {}
+    for i, j in {(math.floor(r.lat_x * 50), math.floor(r.lon_x * 50)) for r in placed}:
+        start = ((i + 0.5) / 50, (j + 0.5) / 50)
+        away = metres(*start, lat, lon)
+        near = min((placed[k] for k in np.flatnonzero(away == away.min())), key=lambda r: (r.id, r.lat_x, r.lon_x))
+        if sizes[near.jurisdiction] < 8:
+            continue
+        reach = [(r.id, r.lat_x, r.lon_x, r.fee_value) for r, d in zip(placed, away)
+                 if r.jurisdiction == near.jurisdiction and not missing(r.fee_value) and d < 7300]
+        fees = {p[:3]: p[3] for p in reach}
+        stops = _greedy(start, reach, places=True)
+        total = sum(fees[s] for s in stops)
+        if stops and total > -1:
+            best[near.jurisdiction] = max(best.get(near.jurisdiction, -1e9), round(total, 2))
+    got = {r.jurisdiction: r.total_fee for r in routing_jobs.propose_new_starts(spark, small).collect()}
+    assert set(got) == set(best) and all(got[z] == pytest.approx(best[z], abs=0.011) for z in best)
+
+
 def test_routes_by_plan_day_match_sql(spark, small):
     assert_matches_sql(routing_jobs.routes_by_plan_day(spark, small), small, routing_sql.ROUTES_BY_PLAN_DAY_SQL)
 

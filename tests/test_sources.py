@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldwalk.plans import file_jobs, store_jobs, zoning_jobs, zoning_sql
 from fieldwalk.sources import csv_files, parquet_scan, start_files, workbooks
@@ -95,11 +96,16 @@ def test_tolerant_scan_skips_and_reports(spark, small, tmp_path):
     (folder / "notes.txt").write_text("ignored")
     zoned.limit(3).drop("lat_x").coalesce(1).write.parquet(str(tmp_path / "nolat"))
     (folder / "nolat.parquet").write_bytes(next((tmp_path / "nolat").glob("*.parquet")).read_bytes())
+    zoned.limit(0).coalesce(1).write.parquet(str(tmp_path / "rowless"))
+    (folder / "rowless.parquet").write_bytes(next((tmp_path / "rowless").glob("*.parquet")).read_bytes())
+    zoned.limit(0).drop("lat_x").coalesce(1).write.parquet(str(tmp_path / "rowless-nolat"))
+    (folder / "rowless-nolat.parquet").write_bytes(next((tmp_path / "rowless-nolat").glob("*.parquet")).read_bytes())
     scan = parquet_scan.scan_zoned_folder(spark, str(folder))
     assert_matches_sql(scan.rows, small, zoning_sql.ZONE_PROSPECTS_SQL)
     reasons = {r.path.rsplit("/", 1)[-1]: r.reason for r in scan.skipped.collect()}
     assert reasons == {"corrupt.parquet": "unreadable", "empty.parquet": "empty",
-                       "text.parquet": "unreadable", "nolat.parquet": "missing_column"}
+                       "text.parquet": "unreadable", "nolat.parquet": "missing_column",
+                       "rowless-nolat.parquet": "missing_column"}
 
 
 def test_tolerant_scan_reads_the_stored_zones(spark, small, tmp_path):
@@ -182,6 +188,23 @@ def test_workbooks_without_references_or_damaged(spark, tmp_path):
     assert [tuple(r) for r in result.problems.collect()] == [("damaged.xlsx", "unreadable")]
 
 
+def test_delivery_is_zoned_from_its_files(spark, small, tmp_path):
+    rows = tables.prospects(spark, small).withColumn("ref_code", F.concat(F.lit("0"), F.col("id").cast("string")))
+    csv_files.write_csv(rows.select("ref_code", *reversed(tables.PROSPECTS.names)).repartition(3), str(tmp_path / "new"))
+    ids = [r.id for r in tables.account_history(spark, small).collect()]
+    (tmp_path / "past").mkdir()
+    for part in range(2):
+        (tmp_path / "past" / f"{part}.xlsx").write_bytes(_workbook(["id"], [[i] for i in ids[part::2]]))
+    boxes = tables.zones(spark, small).orderBy("priority").drop("priority")
+    csv_files.write_csv(boxes.coalesce(1), str(tmp_path / "zones"))
+    extra = T.StructType([T.StructField("ref_code", T.StringType())])
+    stored = file_jobs.zone_delivery_files(spark, str(tmp_path / "new"), str(tmp_path / "past"), str(tmp_path / "zones"),
+                                           extra, str(tmp_path / "out"), str(tmp_path / "aside"))
+    assert stored.where("ref_code is null or ref_code != concat('0', id)").isEmpty()
+    assert_matches_sql(stored.drop("ref_code"), small, zoning_sql.ZONE_PROSPECTS_SQL)
+    assert (tmp_path / "out" / "jurisdiction=Unknown").is_dir()
+
+
 def test_start_files_are_numbered_by_position(spark, tmp_path):
     lines = ["lat,lon,agent_code,plan_day"]
     for f in range(3):
@@ -235,6 +258,20 @@ def test_upsert_takes_up_new_deliveries_and_accounts(spark, small, tmp_path):
     assert_matches_sql(final, small, zoning_sql.LATEST_KEPT_ROWS_SQL)
 
 
+def test_upsert_merges_rows_that_share_the_last_committed_time(spark, small, tmp_path):
+    rows, history = tables.prospects(spark, small), tables.account_history(spark, small)
+    # All rows arrive at one time, in two deliveries.
+    rows = rows.withColumn("received_at", F.lit(datetime(2026, 1, 1)).cast("timestamp"))
+    zones, store = tables.zones(spark, small), str(tmp_path / "tied")
+    store_jobs.upsert_deliveries(spark, rows.where("id % 3 = 0"), history, zones, store, [])
+    final = store_jobs.upsert_deliveries(spark, rows, history, zones, store, [])
+    want = rows.join(history, "id", "left_anti").select("id").distinct().count()
+    assert final.count() == want
+    versions = len(list((tmp_path / "tied").glob("step=*")))
+    store_jobs.upsert_deliveries(spark, rows, history, zones, store, [])
+    assert len(list((tmp_path / "tied").glob("step=*"))) == versions  # nothing new, nothing written
+
+
 def test_upsert_equals_latest_kept_versions(spark, small, tmp_path):
     store = str(tmp_path / "store")
     result = store_jobs.upsert_zoned_prospects(spark, small, store)
