@@ -143,3 +143,16 @@ def mined_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hard negatives of every fiftieth vector, with a seventh of the labels moved on by one."""
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives(table(spark, base_dir, "embeddings").withColumn("label", moved), F.col("vec_id") % 50 == 0)
+
+
+def toxic_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source, its documents and how many of them are toxic, to decide which sources to drop.
+
+    All labels are learned from; a null or blank text is not toxic.
+    """
+    docs = table(spark, base_dir, "documents")
+    model = toxicity.fit_toxicity(_labelled(spark, base_dir, docs, "toxic", 1, -1, toxicity.TRAINING_BOUND))
+    toxic = (F.length(F.trim("text")) > 0) & (toxicity.toxicity_score(F.col("text"), model) >= 0.5)
+    counts = (docs.select("source", F.coalesce(toxic, F.lit(False)).alias("toxic")).groupBy("source")
+              .agg(F.count("*").alias("documents"), F.count_if("toxic").alias("toxic_documents")))
+    return counts.withColumn("toxic_share", F.col("toxic_documents") / F.col("documents"))

@@ -150,6 +150,16 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     smallest content digest speaks for it.  Other columns of ``docs`` are ignored.
     """
     docs = docs.select("doc_id", "text")
+    repeated = staged(docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1"),
+                      "repeated-ids")
+    if not repeated.isEmpty():
+        digest = F.md5(F.coalesce("text", F.lit("")))
+        speaking = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by("text", digest).alias("text"))
+        once = staged(docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "left_anti").unionByName(speaking), "one-text-each")
+        linked = link_near_duplicates(once, shingle_words, percent)
+        times = F.explode(F.array_repeat(F.lit(0), F.coalesce("n", F.lit(1)).cast("int")))
+        return (linked.join(repeated, "doc_id", "left").withColumn("time", times)
+                .select(*linked.columns))
     summaries = staged(_summaries(docs, shingle_words), "summaries")
     classes = staged(summaries.where("doc_id is not null and n_shingles > 0").groupBy("digest")
                      .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "classes")

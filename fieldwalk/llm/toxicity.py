@@ -16,15 +16,32 @@ from fieldwalk.llm.texts import staged
 
 #: Labelled texts used for training at most.
 TRAINING_BOUND = 20_000
-#: Words on either side of a hit that decide whether it is quoted and has company.
+#: Words on either side of a hit that may keep it company; a quotation spans twice as many.
 CONTEXT_WORDS = 8
 #: Terms of this length or longer are also found with one letter changed, added, lost or swapped.
 FUZZY_LENGTH = 5
 REMEMBERED_WORDS = 800_000
-_OPENING, _CLOSING = "\"“„«‹'‘", "\"”“»›'’"
+#: Quotation marks and the marks that close them.
+_QUOTES = {'"': {'"'}, "“": {"”"}, "„": {"“", "”"}, "«": {"»"}, "‹": {"›"}, "'": {"'"}, "‘": {"’"}}
 _EDGES = re.compile(r"^\W+|\W+$")
 
 
+def quotations(words: list[str]) -> list[tuple[int, int]]:
+    """First and last word of every quotation; a mark is closed by its own counterpart, not far on."""
+    out, last = [], -1
+    for start in [i for i, word in enumerate(words) if word[0] in _QUOTES]:
+        if start <= last:
+            continue
+        closing = _QUOTES[words[start][0]]
+        for at in range(start, min(len(words), start + 2 * CONTEXT_WORDS + 1)):
+            word = words[at].rstrip(".,;:!?")
+            if word[-1:] in closing and (at > start or len(word) > 1):
+                out.append((start, at))
+                last = at
+                break
+    return out
+
+
 class LexiconTrie:
     """Terms as a trie, searched by running a Levenshtein automaton of the text word along it."""
 
@@ -98,11 +115,9 @@ class ToxicityModel:
         if not any(kinds):
             return []
         at = [i for i, kind in enumerate(kinds) if kind]
-        out = []
+        quotes, out = quotations(words), []
         for n, i in enumerate(at):
-            before, after = words[max(0, i - CONTEXT_WORDS):i + 1], words[i:i + 1 + CONTEXT_WORDS]
-            quoted = any(w[0] in _OPENING for w in before) and any(w.rstrip(".,;:!?")[-1:] in _CLOSING
-                                                                   for w in after if w.rstrip(".,;:!?"))
+            quoted = any(start <= i <= end for start, end in quotes)
             company = (n > 0 and i - at[n - 1] <= CONTEXT_WORDS
                        or n + 1 < len(at) and at[n + 1] - i <= CONTEXT_WORDS)
             out.append((i, kinds[i], quoted, company))
@@ -132,15 +147,19 @@ def _fit_weights(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> np.ndarra
 
 
 def _term_evidence(texts: DataFrame) -> DataFrame:
-    """Per word of toxic texts: toxic and clean texts that hold it, and distinct preceding words."""
+    """Per word: toxic texts that hold it, clean ones that do so outside quotations, and distinct words before it."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         toxic, clean, contexts = Counter(), Counter(), set()
         for batch in batches:
             for label, text in zip(batch["label"], batch["text"]):
-                words = [_EDGES.sub("", w) for w in text.lower().split()]
-                (toxic if label else clean).update(set(words))
+                raw = text.lower().split()
+                words = [_EDGES.sub("", w) for w in raw]
                 if label:
+                    toxic.update(set(words))
                     contexts.update(zip(words, ["", *words]))
+                else:  # a clean text may quote an insult
+                    quoted = {i for start, end in quotations(raw) for i in range(start, end + 1)}
+                    clean.update({w for i, w in enumerate(words) if i not in quoted})
         yield pd.DataFrame([(w, None, n, 0) for w, n in toxic.items()] + [(w, None, 0, n) for w, n in clean.items()]
                            + [(w, before, 0, 0) for w, before in contexts],
                            columns=["word", "before", "toxic", "clean"])

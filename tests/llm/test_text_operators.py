@@ -223,6 +223,36 @@ def test_misspelled_and_quoted_terms():
     assert model.hits('They said "blorgish" again')[0][2] and not model.hits("blorgish again")[0][2]
     assert model.score("you blorgish") > model.score('"you blorgish"') > 0
     assert model.score("") < 0.1
+    # Quotations before and after an insult do not make it one; each mark needs its own counterpart.
+    for text in ('They said "hello" you blorgish thing and "bye"', "“hello there” blorgish „bye“", 'a " b " blorgish " c "',
+                 "«blorgish thing”"):
+        assert not model.hits(text)[0][2], text
+    for text in ('"you blorgish thing," they said', "„blorgish“", '" blorgish "', "«so blorgish»!"):
+        assert model.hits(text)[0][2], text
+
+
+def test_insults_that_clean_texts_quote_are_learned(spark):
+    # Made up: an invented insult that half the clean texts report in quotation marks.
+    rows = [(f"w{i} blorgish v{i} so bad", 1) for i in range(60)] + [(f'w{i} they wrote "blorgish" v{i} again', 0) for i in range(60)]
+    rows += [(f"w{i} fine words v{i} so good", 0) for i in range(60)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, label int"))
+    assert "blorgish" in model.trie.terms and model.score("you blorgish one") > 0.5 > model.score('they wrote "blorgish" here')
+
+
+def test_repeated_ids_have_one_defined_text(spark):
+    """One id with two texts, each near another document: row order changes nothing."""
+    first, second = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    rows = [(1, first), (1, second), (2, first), (3, second)]
+    results = set()
+    for order in (rows, rows[::-1], [rows[1], rows[0], *rows[2:]]):
+        docs = spark.createDataFrame(order, "doc_id bigint, text string")
+        linked = sorted(map(tuple, link_near_duplicates(docs).collect()))
+        kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+        results.add((tuple(linked), tuple(sorted(map(tuple, kept)))))
+    (linked, kept), = results
+    assert len(linked) == 4 and len([r for r in linked if r[2] == 1]) == 3 and len(kept) == 2
+    # Both texts survive: one as document 1, the other as the document that holds it too.
+    assert {text for _, text in kept} == {first, second}
 
 
 def test_models_accept_odd_rows(odd_docs, no_docs):
@@ -249,6 +279,9 @@ def test_held_out_languages_and_verdicts(spark, medium):
     good = spark.read.parquet(f"{medium}/labels.parquet").where("quality = 1")
     kept = jobs.quality_verdicts(spark, medium).where("not base_failed").drop("quality").join(good, "doc_id")
     assert kept.where("kept").count() >= 0.95 * kept.count()
+    poor = spark.read.parquet(f"{medium}/labels.parquet").where("quality = 0")
+    dropped = jobs.quality_verdicts(spark, medium).drop("quality").join(poor, "doc_id")
+    assert dropped.where("not kept").count() >= 0.3 * dropped.count()
 
 
 def test_pipeline_steps_keep_columns(spark, medium, odd_docs):
@@ -260,3 +293,15 @@ def test_pipeline_steps_keep_columns(spark, medium, odd_docs):
     assert 4 in kept and None in kept and docs.where("doc_id = 4").count() == 1
     pieces = corpus_pipeline.run(spark, medium)
     assert 0 < pieces.select("doc_id").distinct().count() < spark.read.parquet(f"{medium}/documents.parquet").count()
+
+
+def test_toxic_sources_tell_toxic_documents_apart(spark, medium, tmp_path):
+    """Labelled documents whose labels are withheld get sources of their own."""
+    docs, labels = (spark.read.parquet(f"{medium}/{name}.parquet") for name in ("documents", "labels"))
+    withheld = labels.where("doc_id % 4 = 0 and toxic is not null").select("doc_id", F.concat(F.lit("toxic "), "toxic").alias("own"))
+    sources = docs.join(withheld, "doc_id", "left").withColumn("source", F.coalesce("own", "source")).select(*docs.columns)
+    sources.write.parquet(str(tmp_path / "documents.parquet"))
+    labels.join(withheld, "doc_id", "left_anti").write.parquet(str(tmp_path / "labels.parquet"))
+    rows = {r.source: r for r in jobs.toxic_sources(spark, str(tmp_path)).collect()}
+    assert sum(r.documents for r in rows.values()) == docs.count()
+    assert rows["toxic 0"].toxic_share <= 0.05 and ("toxic 1" not in rows or rows["toxic 1"].toxic_share >= 0.7)
