@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fieldwalk.llm.jobs import toxicity_model
 from fieldwalk.llm.language_id import detect_language, language_model
@@ -29,25 +30,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts whose probability of being abusive is 0.5 or more."""
+    """Drop texts whose probability of being abusive is 0.5 or more; null and empty texts stay."""
     return docs.where(toxicity_score(F.col("text"), toxicity_model(spark, sf_dir, docs)) < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Rows without an id stay.  Of rows that repeat an id, one stays.
+    Rows without an id stay, as do null and empty texts.  Rows that repeat an id are one document: the row
+    with the smallest text digest speaks for it and is the one that stays.
     """
     groups = staged(link_near_duplicates(docs), "groups")
     kept = groups.where("kept and doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("times"))
     one_each = docs.join(kept.select("doc_id"), "doc_id", "left_semi")
     if not kept.where("times > 1").isEmpty():
-        one_each = one_each.dropDuplicates(["doc_id"])
+        rest = [F.col(c) for c in docs.columns if c not in ("doc_id", "text")]
+        speaking_first = Window.partitionBy("doc_id").orderBy(F.md5(F.coalesce("text", F.lit(""))), F.struct("text", *rest))
+        one_each = one_each.withColumn("__turn", F.row_number().over(speaking_first)).where("__turn = 1").drop("__turn")
     return one_each.unionByName(docs.where("doc_id is null"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents in sequences, neighbours in wording together."""
+    """Pieces of documents in sequences, neighbours in wording together; a null or empty text is its end id alone."""
     return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
 
 
