@@ -18,8 +18,8 @@ import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-#: Remembered segments per Python worker, about 150 MB; the memory is emptied when full.
-MEMORY_SEGMENTS = 800_000
+#: Remembered segments per Python worker, about 40 MB; the memory is emptied when full.
+MEMORY_SEGMENTS = 200_000
 #: White space is only cut before a blank, tab or line end that follows other text.
 _SEGMENT = re.compile(r"\s*\S+|\s+")
 #: Control characters that Python counts as white space and the vocabularies do not.
