@@ -19,6 +19,7 @@ ORACLE_SQL = {
     "reachable_prospects": routing_sql.REACHABLE_PROSPECTS_SQL,
     "best_first_stop": routing_sql.BEST_FIRST_STOP_SQL,
     "plan_routes": routing_sql.PLAN_ROUTES_SQL,
+    "route_stops_csv": routing_sql.PLAN_ROUTES_SQL,
     "routes_by_plan_day": routing_sql.ROUTES_BY_PLAN_DAY_SQL,
     "route_summary": routing_sql.ROUTE_SUMMARY_SQL,
     "route_legs": routing_sql.ROUTE_LEGS_SQL,
