@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldwalk.plans import file_jobs, store_jobs, zoning_jobs, zoning_sql
-from fieldwalk.sources import csv_files, parquet_scan, start_files, workbooks
+from fieldwalk.sources import csv_files, parquet_scan, start_files, workbooks, zoned_store
 from fieldwalk.sources.tables import PROSPECTS
 from fieldwalk.streaming import zone_stream
 from fieldwalk.sources import tables
-from helpers import assert_matches_sql, assert_same, duck
+from helpers import assert_matches_sql, assert_same, duck, normalise
 
 
 def _awkward_rows(spark):
@@ -73,6 +73,31 @@ def test_zone_exports_and_merge(spark, small, tmp_path):
         file_jobs.merge_zone_csvs(spark, small, str(tmp_path / "merged"), export_dir=exports)
 
 
+def test_zone_exports_replace_only_their_own_folders(spark, small, tmp_path):
+    labels = ["A/B=C", "50 % *~", "città", "01", "quiet"]
+    rows = spark.read.parquet(f"{small}/prospects.parquet").limit(40)
+    label = F.element_at(F.array(*map(F.lit, labels[:4])), (F.abs(F.col("id")) % 4 + 1).cast("int"))
+    zoned, out = str(tmp_path / "zoned"), tmp_path / "exports"
+    zoned_store.write_zoned(rows.withColumn("jurisdiction", label), zoned)
+    stored = zoned_store.read_zoned(spark, zoned)
+
+    def exported(*chosen):
+        return normalise(csv_files.read_zone_exports(spark, str(out), chosen).collect())
+
+    assert csv_files.export_zones(spark, zoned, str(out)) == sorted(labels[:4])
+    assert {p.name for p in out.glob("zone=*")} == {csv_files.label_folder(name) for name in labels[:4]}
+    for name in labels[:4]:
+        assert exported(name) == normalise(stored.where(F.col("jurisdiction") == name).collect())
+
+    zoned_store.write_zoned(stored.where("jurisdiction = '01'").limit(1), str(tmp_path / "less"))
+    csv_files.export_zones(spark, str(tmp_path / "less"), str(out), ["01", "città", "quiet"])
+    assert len(exported("01")) == 1 and exported("A/B=C", "50 % *~") == normalise(
+        stored.where(F.col("jurisdiction").isin("A/B=C", "50 % *~")).collect())
+    for name in ("città", "quiet"):
+        file, = (out / csv_files.label_folder(name)).glob("*.csv")
+        assert file.read_text() == ",".join(stored.columns) + "\n"
+
+
 def test_merge_refuses_reordered_headers(spark, tmp_path):
     a, b = tmp_path / "a", tmp_path / "b"
     a.mkdir()
