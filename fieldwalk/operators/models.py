@@ -9,12 +9,16 @@ partitioning.
 from __future__ import annotations
 
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
+from multiprocessing.pool import ThreadPool
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import classification as C
 from pyspark.ml import regression as R
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwalk.functions.hashing import md5_prefix_int
@@ -23,6 +27,10 @@ from fieldwalk.operators import metrics
 CLASSIFIERS = ("logistic", "tree", "forest", "boosted", "svm")
 REGRESSORS = ("linear", "tree", "forest", "boosted")
 SEED = 42
+#: Models of a validation or tuning job that are fitted at the same time.
+FITS_AT_ONCE = 4
+
+T = TypeVar("T")
 
 
 def with_vector(df: DataFrame, features: str = "features", out: str = "fv") -> DataFrame:
@@ -60,8 +68,8 @@ def regressor(kind: str, **params):
     return cls(**{**common, **args, **params})
 
 
-def classify(train: DataFrame, test: DataFrame, kind: str, **params) -> DataFrame:
-    """id, prediction (0/1) and score for every test row.
+def classify(train: DataFrame, test: DataFrame, kind: str, keep: Sequence[str] = ("id",), **params) -> DataFrame:
+    """The ``keep`` columns, prediction (0/1) and score for every test row.
 
     score is the probability of class 1, or the signed margin for the
     support-vector machine.
@@ -73,13 +81,13 @@ def classify(train: DataFrame, test: DataFrame, kind: str, **params) -> DataFram
         score = vector_to_array("rawPrediction")[1]
     else:
         score = vector_to_array("probability")[1]
-    return out.select("id", F.col("prediction").cast("int").alias("prediction"), score.alias("score"))
+    return out.select(*keep, F.col("prediction").cast("int").alias("prediction"), score.alias("score"))
 
 
-def regress(train: DataFrame, test: DataFrame, kind: str, **params) -> DataFrame:
-    """id, target and prediction for every test row."""
+def regress(train: DataFrame, test: DataFrame, kind: str, keep: Sequence[str] = ("id", "target"), **params) -> DataFrame:
+    """The ``keep`` columns and the prediction for every test row."""
     model = regressor(kind, **params).fit(with_vector(train))
-    return model.transform(with_vector(test)).select("id", "target", "prediction")
+    return model.transform(with_vector(test)).select(*keep, "prediction")
 
 
 def feature_importances(train: DataFrame, names: Sequence[str], trees: int = 50) -> list[tuple[str, float]]:
@@ -106,59 +114,70 @@ def fold_of(id_col: str = "id", k: int = 5, seed: int = SEED):
     return F.pmod(md5_prefix_int(F.col(id_col), seed), F.lit(k)).cast("int")
 
 
+def _at_once(spark: SparkSession, task: Callable[..., T], arguments: Iterable[tuple]) -> list[T]:
+    """Results of ``task`` for all arguments, in order; a few run together, as one small fit leaves cores idle."""
+    run = inheritable_thread_target(spark)(task)
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        return pool.starmap(run, arguments)
+
+
+def _parts(scored: DataFrame, fold: int) -> list[tuple[str, DataFrame]]:
+    return [("train", scored.where(F.col("fold") != fold)), ("validation", scored.where(F.col("fold") == fold))]
+
+
 def cross_validate_classifier(train: DataFrame, k: int = 5, kind: str = "logistic", **params) -> list[dict]:
-    """accuracy and f1 of class 1 on the training and validation part of every fold."""
+    """accuracy and f1 of class 1 on the training and validation part of every fold; one fit per fold."""
     data = train.withColumn("fold", fold_of(k=k))
-    out = []
-    for fold in range(k):
-        fit_rows = data.where(F.col("fold") != fold)
-        val_rows = data.where(F.col("fold") == fold)
-        for part, rows in (("train", fit_rows), ("validation", val_rows)):
-            scored = classify(fit_rows, rows, kind, **params).join(rows.select("id", "signed"), "id")
-            s = metrics.binary_scores(scored, "signed", "prediction")
-            out.append({"fold": fold, "part": part, "rows": scored.count(),
-                        "accuracy": s["accuracy"], "f1": s["f1"]})
-    return out
+
+    def scores(fold: int) -> list[dict]:
+        scored = classify(data.where(F.col("fold") != fold), data, kind, ("signed", "fold"), **params)
+        out = []
+        for part, rows in _parts(scored, fold):
+            s = metrics.binary_scores(rows, "signed", "prediction")
+            out.append({"fold": fold, "part": part, "rows": rows.count(), "accuracy": s["accuracy"], "f1": s["f1"]})
+        return out
+
+    return list(chain.from_iterable(_at_once(train.sparkSession, scores, [(fold,) for fold in range(k)])))
 
 
 def cross_validate_regressor(train: DataFrame, k: int = 5, kind: str = "linear", **params) -> list[dict]:
-    """mse, mae and r2 on the training and validation part of every fold."""
+    """mse, mae and r2 on the training and validation part of every fold; one fit per fold."""
     data = train.withColumn("fold", fold_of(k=k))
-    out = []
-    for fold in range(k):
-        fit_rows = data.where(F.col("fold") != fold)
-        val_rows = data.where(F.col("fold") == fold)
-        for part, rows in (("train", fit_rows), ("validation", val_rows)):
-            m = metrics.regression_metrics(regress(fit_rows, rows, kind, **params)).first()
-            out.append({"fold": fold, "part": part, "rows": int(m["rows"]), "mse": m["mse"],
-                        "mae": m["mae"], "r2": m["r2"]})
-    return out
+
+    def errors(fold: int) -> list[dict]:
+        scored = regress(data.where(F.col("fold") != fold), data, kind, ("target", "fold"), **params)
+        return [{"fold": fold, "part": part, **metrics.regression_metrics(rows).first().asDict()}
+                for part, rows in _parts(scored, fold)]
+
+    return list(chain.from_iterable(_at_once(train.sparkSession, errors, [(fold,) for fold in range(k)])))
+
+
+def _fold_means(data: DataFrame, k: int, settings: Sequence[tuple], value: Callable[..., float | None]) -> list[float | None]:
+    """For each setting, the mean over the folds of ``value(fit rows, validation rows, *setting)``."""
+    def one(setting: tuple, fold: int) -> float | None:
+        return value(data.where(F.col("fold") != fold), data.where(F.col("fold") == fold), *setting)
+
+    values = _at_once(data.sparkSession, one, [(setting, fold) for setting in settings for fold in range(k)])
+    known = [[v for v in values[i:i + k] if v is not None] for i in range(0, len(values), k)]
+    return [sum(v) / len(v) if v else None for v in known]
 
 
 def tune_logistic_grid(train: DataFrame, test: DataFrame, reg_params: Sequence[float] = (0.0, 0.01, 0.1, 1.0),
                        elastic_nets: Sequence[float] = (0.0, 0.5, 1.0), k: int = 5) -> list[dict]:
     """Mean validation AUC of every grid setting, rank, and the test AUC of the best one refitted."""
-    data = train.withColumn("fold", fold_of(k=k))
-    rows = []
-    for reg in reg_params:
-        for en in elastic_nets:
-            aucs = []
-            for fold in range(k):
-                fit_rows = data.where(F.col("fold") != fold)
-                val_rows = data.where(F.col("fold") == fold)
-                scored = classify(fit_rows, val_rows, "logistic", regParam=reg, elasticNetParam=en) \
-                    .join(val_rows.select("id", "signed"), "id")
-                aucs.append(area_under_roc(scored))
-            valid = [a for a in aucs if a is not None]
-            rows.append({"reg_param": float(reg), "elastic_net": float(en),
-                         "mean_auc": sum(valid) / len(valid) if valid else None})
+    def auc(fit_rows: DataFrame, val_rows: DataFrame, reg: float, elastic_net: float) -> float | None:
+        return area_under_roc(classify(fit_rows, val_rows, "logistic", ("signed",), regParam=reg,
+                                       elasticNetParam=elastic_net))
+
+    settings = [(float(reg), float(en)) for reg in reg_params for en in elastic_nets]
+    means = _fold_means(train.withColumn("fold", fold_of(k=k)), k, settings, auc)
+    rows = [{"reg_param": reg, "elastic_net": en, "mean_auc": mean} for (reg, en), mean in zip(settings, means)]
     ordered = sorted(rows, key=lambda r: (-(r["mean_auc"] if r["mean_auc"] is not None else float("-inf")),
                                           r["reg_param"], r["elastic_net"]))
     for i, r in enumerate(ordered, start=1):
         r["rank"] = i
     best = ordered[0]
-    scored = classify(train, test, "logistic", regParam=best["reg_param"], elasticNetParam=best["elastic_net"]) \
-        .join(test.select("id", "signed"), "id")
+    scored = classify(train, test, "logistic", ("signed",), regParam=best["reg_param"], elasticNetParam=best["elastic_net"])
     best_auc = metrics.auc(scored, "signed", "score")
     for r in rows:
         r["best_test_auc"] = best_auc
@@ -171,19 +190,13 @@ def tune_forest_random(train: DataFrame, depths: Sequence[int] = (3, 5, 7, 9),
     """Mean validation RMSE of randomly drawn forest settings (without repeats), ranked."""
     grid = [(d, m) for d in depths for m in leaves]
     chosen = random.Random(seed).sample(grid, min(draws, len(grid)))
-    data = train.withColumn("fold", fold_of(k=k))
-    rows = []
-    for depth, leaf in chosen:
-        rmses = []
-        for fold in range(k):
-            fit_rows = data.where(F.col("fold") != fold)
-            val_rows = data.where(F.col("fold") == fold)
-            m = metrics.regression_metrics(
-                regress(fit_rows, val_rows, "forest", maxDepth=depth, minInstancesPerNode=leaf)).first()
-            rmses.append(m["mse"] ** 0.5 if m["mse"] is not None else None)
-        valid = [x for x in rmses if x is not None]
-        rows.append({"max_depth": depth, "min_rows_per_leaf": leaf,
-                     "mean_rmse": sum(valid) / len(valid) if valid else None})
+
+    def rmse(fit_rows: DataFrame, val_rows: DataFrame, depth: int, leaf: int) -> float | None:
+        scored = regress(fit_rows, val_rows, "forest", maxDepth=depth, minInstancesPerNode=leaf)
+        return scored.agg(F.sqrt(F.avg((F.col("prediction") - F.col("target")) ** 2))).first()[0]
+
+    means = _fold_means(train.withColumn("fold", fold_of(k=k)), k, chosen, rmse)
+    rows = [{"max_depth": depth, "min_rows_per_leaf": leaf, "mean_rmse": mean} for (depth, leaf), mean in zip(chosen, means)]
     ordered = sorted(rows, key=lambda r: (r["mean_rmse"] if r["mean_rmse"] is not None else float("inf"),
                                           r["max_depth"], r["min_rows_per_leaf"]))
     for i, r in enumerate(ordered, start=1):

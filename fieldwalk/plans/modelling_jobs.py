@@ -245,10 +245,9 @@ def score_unasked_prospects(spark: SparkSession, base_dir: str, model_path: str
 def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five classifiers on one split: test auc, accuracy, precision, recall, f1 and rank."""
     train, test = _features_split(spark, base_dir)
-    labels = test.select("id", "signed")
     rows = []
     for kind in models.CLASSIFIERS:
-        scored = models.classify(train, test, kind).join(labels, "id")
+        scored = models.classify(train, test, kind, ("signed",))
         s = metrics.binary_scores(scored, "signed", "prediction")
         rows.append((kind, metrics.auc(scored, "signed", "score"), s["accuracy"], s["precision"],
                      s["recall"], s["f1"]))

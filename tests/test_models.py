@@ -82,6 +82,29 @@ def test_tuned_classifier_and_comparison_meet_their_bars(features, spark, medium
     assert {r.model for r in compared} == set(models.CLASSIFIERS) and all(r.auc >= 0.70 for r in compared)
 
 
+def test_tuned_forest_beats_the_training_mean(features, spark, medium, monkeypatch):
+    monkeypatch.setattr(modelling_jobs, "prepared", lambda *_: features)
+    fees = modelling_jobs._fee_table(spark, medium)
+    monkeypatch.setattr(modelling_jobs, "_fee_table", lambda *_: fees)
+    tuned = modelling_jobs.tune_regressor_random(spark, medium).collect()
+    assert len({(r.max_depth, r.min_rows_per_leaf) for r in tuned}) == 8
+    assert [r["rank"] for r in sorted(tuned, key=lambda r: r.mean_rmse)] == list(range(1, 9))
+    train = fees.where("split = 'train'").withColumn("fold", models.fold_of()).select("fold", "target").toPandas()
+    constant = [((rows - train.target[train.fold != fold].mean()) ** 2).mean() ** 0.5
+                for fold, rows in train.groupby("fold").target]
+    assert min(r.mean_rmse for r in tuned) < sum(constant) / len(constant)
+
+
+def test_each_fold_is_fitted_once(features, monkeypatch):
+    fits, build = [], models.classifier
+    monkeypatch.setattr(models, "classifier", lambda kind, **params: fits.append(kind) or build(kind, **params))
+    train = features[0].where("split = 'train'")
+    scores = models.cross_validate_classifier(train, k=3, kind="tree")
+    assert len(fits) == 3 and [(r["fold"], r["part"]) for r in scores] == [
+        (fold, part) for fold in range(3) for part in ("train", "validation")]
+    assert all(sum(r["rows"] for r in scores if r["fold"] == fold) == train.count() for fold in range(3))
+
+
 def test_feature_importances_sum_to_one(spark, small):
     imp = modelling_jobs.feature_importance(spark, small).collect()
     assert abs(sum(r.importance for r in imp) - 1.0) < 1e-6
