@@ -20,7 +20,7 @@ TRAINING_BOUND = 20_000
 CONTEXT_WORDS = 8
 #: Terms of this length or longer are also found with one letter changed, added, lost or swapped.
 FUZZY_LENGTH = 5
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
 #: Quotation marks and the marks that close them.
 _QUOTES = {'"': {'"'}, "“": {"”"}, "„": {"“", "”"}, "«": {"»"}, "‹": {"›"}, "'": {"'"}, "‘": {"’"}}
 _EDGES = re.compile(r"^\W+|\W+$")
