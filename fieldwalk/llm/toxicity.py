@@ -20,7 +20,7 @@ TRAINING_BOUND = 20_000
 CONTEXT_WORDS = 8
 #: Terms of this length or longer are also found with one letter changed, added, lost or swapped.
 FUZZY_LENGTH = 5
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 #: Quotation marks and the marks that close them.
 _QUOTES = {'"': {'"'}, "“": {"”"}, "„": {"“", "”"}, "«": {"»"}, "‹": {"›"}, "'": {"'"}, "‘": {"’"}}
 _EDGES = re.compile(r"^\W+|\W+$")
@@ -43,40 +43,62 @@ def quotations(words: list[str]) -> list[tuple[int, int]]:
 
 
 class LexiconTrie:
-    """Terms as a trie, searched by running a Levenshtein automaton of the text word along it."""
+    """Terms as a trie, searched by running a Levenshtein automaton of the text word along it.
+
+    One edit leaves the letters before the middle one of a term or those behind it whole.  The search thus begins
+    behind the first half in a trie of the terms, or before the second half in a trie of their reversals.
+    """
 
     def __init__(self, terms: list[str]):
         self.terms = set(terms)
-        self.root: dict = {}
         fuzzy = [t for t in self.terms if len(t) >= FUZZY_LENGTH]
-        for term in fuzzy:
-            node = self.root
-            for letter in term:
+        onward, backward = self._halves(fuzzy, 0), self._halves([t[::-1] for t in fuzzy], 1)
+        lengths = {n + more for n in onward for more in (-1, 0, 1)}
+        #: For each length of a text word, the halves of terms at most one letter longer or shorter.
+        self.halves = {size: [(n // 2, onward[n], (n - 1) // 2, backward[n])
+                              for n in (size - 1, size, size + 1) if n in onward] for size in lengths}
+
+    @staticmethod
+    def _halves(terms: list[str], less: int) -> dict[int, dict[str, dict]]:
+        """By length of the term, its first half and the node of the trie to which that leads."""
+        root: dict = {}
+        halves: dict[int, dict[str, dict]] = {}
+        for term in terms:
+            node, half = root, (len(term) - less) // 2
+            for i, letter in enumerate(term, 1):
                 node = node.setdefault(letter, {})
-            node[""] = term
-        # One edit leaves the first or the second half of a term whole.
-        self.heads = {(t[:len(t) // 2 - 1], len(t)) for t in fuzzy}
-        self.tails = {(t[len(t) // 2 + 1:], len(t)) for t in fuzzy}
-
-    def near(self, word: str) -> str | None:
-        """A term within one edit of ``word``, or None."""
-        size = len(word)
-        if size < FUZZY_LENGTH - 1 or not any(
-                (word[:n // 2 - 1], n) in self.heads or (word[size - n + n // 2 + 1:], n) in self.tails
-                for n in (size, size - 1, size + 1)):
-            return None
-        # Bit i of a state set: i letters of the word are read, without an edit (exact), with one (edited),
+                if i == half:
+                    halves.setdefault(len(term), {})[term[:half]] = node
+            node[""] = {}
+        return halves
+
+    def near(self, word: str) -> bool:
+        """Whether a term lies within one edit of ``word``: a letter changed, added, lost or swapped."""
+        for head, onward, tail, backward in self.halves.get(len(word), ()):
+            node = onward.get(word[:head])
+            if node is not None and self._ends(node, word[head:]):
+                return True
+            node = backward.get(word[:-tail - 1:-1])
+            if node is not None and self._ends(node, word[-tail - 1::-1]):
+                return True
+        return False
+
+    @staticmethod
+    def _ends(node: dict, rest: str) -> bool:
+        """Whether a term ends below ``node`` within one edit of ``rest``."""
+        # Bit i of a state set: i letters are read, without an edit (exact), with one (edited),
         # or with letters i and i + 1 begun in reverse order (swapping).
+        size = len(rest)
         at: dict[str, int] = {}
-        for i, letter in enumerate(word):
+        for i, letter in enumerate(rest):
             at[letter] = at.get(letter, 0) | 1 << i
-        todo = [(self.root, 1, 3, 0)]
+        todo = [(node, 1, 3, 0)]
         while todo:
             node, exact, edited, swapping = todo.pop()
             for letter, child in node.items():
                 if letter == "":
                     if (exact | edited) >> size & 1:
-                        return child
+                        return True
                     continue
                 places = at.get(letter, 0)
                 kept = (exact & places) << 1
@@ -84,7 +106,7 @@ class LexiconTrie:
                 now &= (2 << size) - 1
                 if kept or now:
                     todo.append((child, kept, now, exact & places >> 1))
-        return None
+        return False
 
 
 class ToxicityModel:
@@ -100,7 +122,9 @@ class ToxicityModel:
 
     def _kind(self, raw: str) -> int:
         """0: no hit, 1: a term, 2: a misspelled term."""
-        word = _EDGES.sub("", raw.lower())
+        word = raw.lower()
+        if not word.isalnum():
+            word = _EDGES.sub("", word)
         kind = 1 if word in self.trie.terms else 2 if word not in self.ordinary and self.trie.near(word) else 0
         if len(raw) < 64:
             if len(self.memory) >= REMEMBERED_WORDS:
@@ -193,7 +217,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
 
     @F.pandas_udf("boolean")
     def resembles(words: pd.Series) -> pd.Series:
-        return words.map(lambda w: w not in model.trie.terms and model.trie.near(w) is not None)
+        return words.map(lambda w: w not in model.trie.terms and model.trie.near(w))
 
     ordinary = evidence.where("clean > 0").select("word").where(resembles("word")).collect()
     model.ordinary = {r["word"] for r in ordinary}

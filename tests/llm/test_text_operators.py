@@ -216,6 +216,24 @@ def test_pieces_equal_the_library(odd_docs, no_docs):
     assert encode_texts(no_docs, content).count() == 0
 
 
+def test_near_terms_equal_brute_force():
+    letters, rng = "abcd", random.Random(3)
+
+    def edits(word):
+        yield word
+        for i in range(len(word) + 1):
+            yield from (word[:i] + c + word[i:] for c in letters)
+            yield from (word[:i] + c + word[i + 1:] for c in letters if i < len(word))
+            yield word[:i] + word[i + 1:]
+            yield word[:i] + word[i + 1:i + 2] + word[i:i + 1] + word[i + 2:]
+
+    for _ in range(40):
+        terms = ["".join(rng.choices(letters[:3], k=rng.randint(5, 8))) for _ in range(5)]
+        trie, near = toxicity.LexiconTrie(terms), {e for t in terms for e in edits(t)}
+        others = {"".join(rng.choices(letters[:3], k=rng.randint(0, 10))) for _ in range(300)}
+        assert all(trie.near(word) == (word in near) for word in near | others)
+
+
 def test_misspelled_and_quoted_terms():
     # Made-up insults for the test.
     model = toxicity.ToxicityModel(["blorgish", "snarfle"], ordinary={"snaffle"})
