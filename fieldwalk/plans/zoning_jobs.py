@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from fieldwalk.functions import grid
 from fieldwalk.functions.geo import is_missing
 from fieldwalk.operators import zoning
+from fieldwalk.operators.balanced_zones import balanced_boxes, located
 from fieldwalk.operators.zone_checks import zone_problems
-from fieldwalk.session import work_path
+from fieldwalk.session import cut_lineage, work_path
 from fieldwalk.sources import tables
+from fieldwalk.sources.csv_files import write_single_csv
+from fieldwalk.sources.start_files import read_zone_file
 from fieldwalk.sources.zoned_store import read_zoned, write_zoned
 
 
@@ -182,3 +185,22 @@ def prospect_density_cells(spark: SparkSession, base_dir: str, level: int = DENS
                     (F.col("cell_lat") * F.lit(size) - F.lit(90.0)).alias("lat_south"),
                     (F.col("cell_lon") * F.lit(size) - F.lit(180.0)).alias("lon_west"),
                     "jurisdiction", "row_count", "distinct_ids", "fee_total"))
+
+
+def draw_balanced_zones(spark: SparkSession, base_dir: str, n: int | None = None, file: str | None = None) -> DataFrame:
+    """Draw ``n`` new zones of equal work, by default as many as there are zone labels now.
+
+    The boxes are written to ``file`` as a zone file in order of priority.  Returns them as read back, with the
+    kept prospect rows that zoning by this file gives to each.
+    """
+    file = file or f"{work_path(spark, 'balanced-zones')}/zones.csv"
+    if n is None:
+        n = tables.zones(spark, base_dir).agg(F.countDistinct("jurisdiction")).first()[0]
+    kept = zoning.exclude_known(tables.prospects(spark, base_dir), tables.account_history(spark, base_dir))
+    points = cut_lineage(located(kept).select("lat_x", "lon_x"))
+    write_single_csv(balanced_boxes(points, max(1, n)).withColumn("__turn", F.col("priority")), file, ["__turn"])
+    drawn = read_zone_file(spark, file)
+    counts = zoning.assign_zone(points, drawn).groupBy("jurisdiction").agg(F.count("*").alias("prospects"))
+    return (drawn.join(counts, "jurisdiction", "left")
+            .select("priority", "jurisdiction", "lat_min", "lat_max", "lon_min", "lon_max",
+                    F.coalesce("prospects", F.lit(0)).alias("prospects")))
