@@ -27,10 +27,10 @@ def knn_impute(rows: DataFrame, value: str = "floor_area", group: str = "categor
     # More than k donors at one position are never needed.
     here = Window.partitionBy("grp", "lat", "lon").orderBy("id")
     donors = (placed.where(~is_missing("value")).withColumn("turn", F.row_number().over(here))
-              .where(F.col("turn") <= k).drop("turn").withColumn("tag", F.lit(None).cast("string")))
+              .where(F.col("turn") <= k).drop("turn"))
     asked = placed.where(is_missing("value")).select(
         F.col("id").alias("q"), F.lit(0.0).alias("q_limit"), F.col("lat").alias("q_lat"), F.col("lon").alias("q_lon"), "grp")
-    found = (search(build_tree(donors), asked, k_nearest(k)).groupBy(F.col("q").alias(key))
+    found = (search(build_tree(donors), asked, *k_nearest(k)).groupBy(F.col("q").alias(key))
              .agg(F.avg("value").alias("mean"), F.count("*").cast("int").alias("neighbours")))
     own = F.when(~is_missing(value), F.col(value).cast("double"))
     return rows.select(key, own.alias("own")).join(found, key, "left").select(

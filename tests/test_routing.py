@@ -1,6 +1,8 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -8,10 +10,11 @@ from pyspark.sql import functions as F
 
 from fieldwalk.functions.geo import haversine_m
 from fieldwalk.operators import page_tree, route_reports, routing
-from fieldwalk.operators.nearest import nearest
+from fieldwalk.operators.nearest import k_nearest, nearest
 from fieldwalk.operators.page_tree import metres
 from fieldwalk.operators.routing import RouteParams
 from fieldwalk.plans import routing_jobs, routing_sql, zoning_jobs
+from fieldwalk.session import checkpoint_dir
 from fieldwalk.sources.route_files import read_route_stops, write_route_file
 from helpers import assert_matches_sql
 
@@ -302,3 +305,26 @@ def test_broken_route_reports_each_rule_once(spark, small):
     zoned = zoning_jobs.zoned_prospects(spark, small)
     assert route_reports.broken_rules(stops, zoned).isEmpty()
     assert sorted(map(tuple, route_reports.broken_rules(changed, zoned).collect())) == [(route, "route_id"), (route, "zone")]
+
+
+def test_a_search_packs_its_pages_and_keeps_only_answers(spark):
+    """One row per page, small batches give the same rows, and queries still open are not left behind."""
+    rng = np.random.default_rng(3)
+    lat, lon = rng.normal(0, 0.1, (2, 3000))
+    rows = spark.createDataFrame([("", i, float(a), float(b), 0.0) for i, (a, b) in enumerate(zip(lat, lon))],
+                                 "grp string, id bigint, lat double, lon double, value double")
+    asked = spark.createDataFrame([(i, 0.0, float(lat[i]) + 0.01, float(lon[i]), "") for i in range(60)],
+                                  "q bigint, q_limit double, q_lat double, q_lon double, grp string")
+    folder = urlparse(checkpoint_dir(spark)).path
+    open_before = set(Path(folder).glob("*/settled=false"))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        tree = page_tree.build_tree(rows)
+        assert tree.pages.count() < 120
+        found = page_tree.search(tree, asked, *k_nearest(5)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for i in range(60):
+        away = metres(lat[i] + 0.01, lon[i], lat, lon)
+        assert [r.id for r in sorted(found, key=lambda r: r.place) if r.q == i] == np.argsort(away)[:5].tolist()
+    assert set(Path(folder).glob("*/settled=false")) == open_before
