@@ -328,3 +328,12 @@ def test_a_search_packs_its_pages_and_keeps_only_answers(spark):
         away = metres(lat[i] + 0.01, lon[i], lat, lon)
         assert [r.id for r in sorted(found, key=lambda r: r.place) if r.q == i] == np.argsort(away)[:5].tolist()
     assert set(Path(folder).glob("*/settled=false")) == open_before
+
+
+def test_open_routes_ask_for_few_pages_first_and_more_later():
+    """What a route keeps between rounds follows from the pages that it opens, so it starts with few."""
+    n = 500
+    entries = {"level": np.zeros(n, int), "id": np.arange(n), "lat": np.linspace(0.001, 0.01, n), "lon": np.zeros(n),
+               "radius": np.full(n, 50.0), "value": np.full(n, 9.0)}
+    walk, query = routing._greedy_walk(RouteParams()), {"q_lat": 0.0, "q_lon": 0.0, "q_limit": 180.0}
+    assert len(walk({**query, "turn": 1}, entries)[1]) <= 4 < len(walk({**query, "turn": 8}, entries)[1])
