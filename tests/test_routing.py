@@ -337,3 +337,8 @@ def test_open_routes_ask_for_few_pages_first_and_more_later():
                "radius": np.full(n, 50.0), "value": np.full(n, 9.0)}
     walk, query = routing._greedy_walk(RouteParams()), {"q_lat": 0.0, "q_lon": 0.0, "q_limit": 180.0}
     assert len(walk({**query, "turn": 1}, entries)[1]) <= 4 < len(walk({**query, "turn": 8}, entries)[1])
+
+
+def test_first_stops_do_not_need_all_pairs(spark, small, monkeypatch):
+    monkeypatch.setattr(routing, "reachable_pairs", None)
+    assert_matches_sql(routing_jobs.best_first_stop(spark, small), small, routing_sql.BEST_FIRST_STOP_SQL)
