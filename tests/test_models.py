@@ -82,6 +82,23 @@ def test_tuned_classifier_and_comparison_meet_their_bars(features, spark, medium
     assert {r.model for r in compared} == set(models.CLASSIFIERS) and all(r.auc >= 0.70 for r in compared)
 
 
+def test_settings_that_are_one_model_are_fitted_once(features, monkeypatch):
+    """Without a penalty the mixing makes no difference: two fits per fold for three settings, and the best one again."""
+    fits, build = [], models.classifier
+    monkeypatch.setattr(models, "classifier", lambda kind, **params: fits.append(params) or build(kind, **params))
+    train, test = (features[0].where(F.col("split") == part) for part in ("train", "test"))
+    grid = models.tune_logistic_grid(train, test, (0.0,), (0.0, 0.5), k=2)
+    assert len(fits) == 3 and grid[0]["mean_auc"] == grid[1]["mean_auc"] and [r["rank"] for r in grid] == [1, 2]
+
+
+def test_vectors_kept_for_many_models_are_sparse_and_equal(features):
+    rows = features[0].limit(50)
+    with models.kept_vectors(rows) as kept:
+        got = {r.id: r.fv for r in kept.collect()}
+    want = {r.id: r.features for r in rows.collect()}
+    assert all(v.toArray().tolist() == want[i] and len(v.indices) < len(want[i]) / 2 for i, v in got.items())
+
+
 def test_tuned_forest_beats_the_training_mean(features, spark, medium, monkeypatch):
     monkeypatch.setattr(modelling_jobs, "prepared", lambda *_: features)
     fees = modelling_jobs._fee_table(spark, medium)
