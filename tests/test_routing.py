@@ -342,3 +342,18 @@ def test_open_routes_ask_for_few_pages_first_and_more_later():
 def test_first_stops_do_not_need_all_pairs(spark, small, monkeypatch):
     monkeypatch.setattr(routing, "reachable_pairs", None)
     assert_matches_sql(routing_jobs.best_first_stop(spark, small), small, routing_sql.BEST_FIRST_STOP_SQL)
+
+
+def test_a_tree_places_each_row_once(spark, monkeypatch):
+    """Sorting by range reads its input twice, which must not repeat the work behind the rows."""
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(number):
+        seen.add(1)
+        return number
+
+    rows = spark.range(500).select(F.lit("").alias("grp"), counted("id").alias("id"), (F.col("id") / 100).alias("lat"),
+                                   F.lit(0.5).alias("lon"), F.lit(1.0).alias("value"))
+    assert page_tree.build_tree(rows).top >= 0
+    assert seen.value == 500
