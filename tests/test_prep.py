@@ -156,3 +156,12 @@ def test_prepared_features_are_fitted_on_train_only(spark, small):
     assert np.allclose(train.mean(axis=0), 0.0, atol=1e-9)
     assert names[:3] == ["employees", "floor_area", "fee_value"]
     assert any(n.startswith("category=") for n in names) and any(n.startswith("segment=") for n in names)
+
+
+def test_balancing_oversamples_once(spark, small, monkeypatch):
+    """The quartiles take many passes; none of them repeats the oversampling."""
+    plans, fences = [], prep.iqr_fences
+    monkeypatch.setattr(prep, "iqr_fences", lambda values, *rest: plans.append(
+        values._jdf.queryExecution().optimizedPlan().toString()) or fences(values, *rest))
+    assert not modelling_jobs.balance_training_set(spark, small).isEmpty()
+    assert "Join" not in plans[0]
