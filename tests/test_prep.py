@@ -158,6 +158,12 @@ def test_prepared_features_are_fitted_on_train_only(spark, small):
     assert any(n.startswith("category=") for n in names) and any(n.startswith("segment=") for n in names)
 
 
+def test_profile_counts_distinct_values_column_by_column(spark, small):
+    """Counted together, every row would be copied once per column."""
+    profile = modelling_jobs.profile_prospects(spark, small)
+    assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_balancing_oversamples_once(spark, small, monkeypatch):
     """The quartiles take many passes; none of them repeats the oversampling."""
     plans, fences = [], prep.iqr_fences
