@@ -99,6 +99,17 @@ def test_vectors_kept_for_many_models_are_sparse_and_equal(features):
     assert all(v.toArray().tolist() == want[i] and len(v.indices) < len(want[i]) / 2 for i, v in got.items())
 
 
+def test_compared_models_score_each_test_row_once(features, monkeypatch):
+    """The measures read stored scores instead of running the model again in every pass."""
+    plans, area = [], metrics.auc
+    monkeypatch.setattr(models, "CLASSIFIERS", ("tree",))
+    monkeypatch.setattr(metrics, "auc", lambda scored, *names: plans.append(
+        scored._jdf.queryExecution().optimizedPlan().toString()) or area(scored, *names))
+    train, test = (features[0].where(F.col("split") == part) for part in ("train", "test"))
+    assert models.compare_classifiers(train, test)[0]["auc"] >= 0.6
+    assert "UDF" not in plans[0] and "LogicalRDD" in plans[0]
+
+
 def test_tuned_forest_beats_the_training_mean(features, spark, medium, monkeypatch):
     monkeypatch.setattr(modelling_jobs, "prepared", lambda *_: features)
     fees = modelling_jobs._fee_table(spark, medium)
