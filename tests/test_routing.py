@@ -357,3 +357,22 @@ def test_a_tree_places_each_row_once(spark, monkeypatch):
                                    F.lit(0.5).alias("lon"), F.lit(1.0).alias("value"))
     assert page_tree.build_tree(rows).top >= 0
     assert seen.value == 500
+
+
+def test_reachable_pairs_are_measured_once_and_exactly(spark):
+    params = RouteParams(budget_minutes=25.0)
+    rng = random.Random(3)
+    starts = [(i, 41.9 + rng.uniform(-.01, .01), 12.5 + rng.uniform(-.01, .01), "Z") for i in range(5)]
+    # The last row lies in reach of nothing, the one before it at a start.
+    places = [(41.9 + rng.uniform(-.03, .03), 12.5 + rng.uniform(-.03, .03)) for _ in range(300)] + [starts[0][1:3], (0.0, 0.0)]
+    zoned = spark.createDataFrame([(i, lat, lon, 10.0, "Z") for i, (lat, lon) in enumerate(places)], ZONED)
+    routable = spark.createDataFrame(starts, f"{STARTS}, jurisdiction string")
+    pairs = routing.reachable_pairs(routable, zoned, params)
+    minutes = haversine_m("lat", "lon", "lat_x", "lon_x") / params.metres_per_minute
+    expected = (routable.drop("jurisdiction").crossJoin(zoned).withColumn("out", minutes)
+                .where(F.col("out") * 2 + params.service_minutes <= params.budget_minutes)
+                .select("start_no", "id", "out", "out").collect())
+    assert 0 < len(expected) < 5 * len(places)
+    assert sorted(expected) == sorted(pairs.select("start_no", "poi_id", "out_minutes", "return_minutes").collect())
+    # The choice of pairs needs the way out and back; the columns measure the distance once more, not twice.
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("ATAN2") <= 3
