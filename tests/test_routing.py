@@ -339,6 +339,31 @@ def test_open_routes_ask_for_few_pages_first_and_more_later():
     assert len(walk({**query, "turn": 1}, entries)[1]) <= 4 < len(walk({**query, "turn": 8}, entries)[1])
 
 
+def test_routes_that_step_together_are_those_planned_alone(monkeypatch):
+    """Starts with many, few or no stops in time, equal scores, repeated ids and unopened pages between them."""
+    rng = np.random.default_rng(5)
+    monkeypatch.setattr(page_tree, "ENTRIES_AT_ONCE", 300)
+    walk = routing._greedy_walk(RouteParams())
+    sizes = rng.integers(1, 200, 40)
+    n, of = sizes.sum(), np.repeat(np.arange(40), sizes)
+    level = rng.choice([page_tree.ROW, page_tree.ROW, 0], n)
+    entries = {"level": level, "id": rng.integers(0, 150, n), "lat": rng.normal(0, 0.02, n).round(3),
+               "lon": rng.normal(0, 0.02, n).round(3), "radius": np.where(level == 0, 90.0, 0.0),
+               "value": rng.choice([-5.0, -0.5, 0.0, 10.0, 400.0], n)}
+    query = {"q_lat": rng.normal(0, 0.01, 40), "q_lon": np.zeros(40), "q_limit": rng.choice([6.0, 40.0, 180.0], 40)}
+    together = page_tree.in_parts(walk)({c: v[of] for c, v in query.items()}, entries, of, 2)
+    for i in range(40):
+        own = np.flatnonzero(of == i)
+        alone = walk({**{c: v[i] for c, v in query.items()}, "turn": 2}, {c: v[own] for c, v in entries.items()})
+        for part, all_parts in zip(alone, together):
+            assert own[part].tolist() == all_parts[of[all_parts] == i].tolist()
+    stops = [(int(entries["id"][j]), float(entries["lat"][j]), float(entries["lon"][j]), float(entries["value"][j]))
+             for j in np.flatnonzero((of == 7) & (level == page_tree.ROW))]
+    only = {c: v[(of == 7) & (level == page_tree.ROW)] for c, v in entries.items()}
+    route, _, _ = walk({"q_lat": 0.0, "q_lon": 0.0, "q_limit": 180.0}, only)
+    assert only["id"][route].tolist() == _greedy((0.0, 0.0), stops)
+
+
 def test_first_stops_do_not_need_all_pairs(spark, small, monkeypatch):
     monkeypatch.setattr(routing, "reachable_pairs", None)
     assert_matches_sql(routing_jobs.best_first_stop(spark, small), small, routing_sql.BEST_FIRST_STOP_SQL)
