@@ -384,6 +384,16 @@ def test_a_tree_places_each_row_once(spark, monkeypatch):
     assert seen.value == 500
 
 
+def test_pages_above_the_rows_are_kept_apart(spark):
+    """The first rounds of a search read these few pages instead of the whole tree."""
+    rows = spark.range(9000).select(F.lit("").alias("grp"), "id", (F.col("id") / 1000).alias("lat"), F.lit(0.5).alias("lon"),
+                                    F.lit(1.0).alias("value"))
+    tree = page_tree.build_tree(rows)
+    above = tree.pages.where(F.shiftright("page", 56) > 0)
+    assert tree.top > 0 and 0 < tree.upper.count() < tree.pages.count() / 20
+    assert sorted(map(tuple, tree.upper.collect())) == sorted(map(tuple, above.collect()))
+
+
 def test_reachable_pairs_are_measured_once_and_exactly(spark):
     params = RouteParams(budget_minutes=25.0)
     rng = random.Random(3)
